@@ -266,11 +266,15 @@ def category_vocabulary_sizes(spark: SparkSession, folder: str) -> DataFrame:
     terms = F.when(flt.present(TEXT), tx.distinct_terms(F.col(TEXT), stop.inline)).otherwise(
         F.array().cast("array<string>")
     )
-    rows = docs.select(
-        F.col(LABEL).alias("category"),
-        flt.present(TEXT).cast("int").alias("has_text"),
-        (F.size(terms) > 0).cast("int").alias("has_terms"),
-        F.explode(F.concat(F.array(F.lit(None).cast("string")), terms)).alias("term"),
+    # The term set is its own projection so that the tokenizer runs once per row.
+    staged = docs.select(
+        F.col(LABEL).alias("category"), flt.present(TEXT).cast("int").alias("has_text"), terms.alias("terms")
+    )
+    rows = staged.select(
+        "category",
+        "has_text",
+        (F.size("terms") > 0).cast("int").alias("has_terms"),
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), F.col("terms"))).alias("term"),
     )
     per_term = rows.groupBy("category", "term").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("has_text").alias("with_text"), F.sum("has_terms").alias("with_terms")

@@ -70,49 +70,52 @@ ranked AS (
 selected AS (SELECT category, rank, term, chi2 FROM ranked WHERE rank <= 75)"""
 
 
-def _with(final: str, **kw) -> str:
+def selection_sql(final: str, **kw) -> str:
+    """The selection CTE chain (docs, stats, total, stop, pieces, postings, tc, marg,
+    scored, ranked, selected) followed by ``final``; ``kw`` picks label, text,
+    source and stopword list."""
     return "WITH" + _selection_ctes(**kw) + "\n" + final
 
 
 #: Top 75 terms per category (flagship).
-SELECT_TERMS_SQL = _with("SELECT category, rank, term, chi2 FROM selected")
+SELECT_TERMS_SQL = selection_sql("SELECT category, rank, term, chi2 FROM selected")
 
 #: Observed term-category document counts.
-TERM_CATEGORY_COUNTS_SQL = _with("SELECT term, category, n_tc FROM tc")
+TERM_CATEGORY_COUNTS_SQL = selection_sql("SELECT term, category, n_tc FROM tc")
 
 #: Term document counts.
-TERM_DOC_COUNTS_SQL = _with("SELECT term, CAST(sum(n_tc) AS BIGINT) AS n_t FROM tc GROUP BY term")
+TERM_DOC_COUNTS_SQL = selection_sql("SELECT term, CAST(sum(n_tc) AS BIGINT) AS n_t FROM tc GROUP BY term")
 
 #: Pairs with their marginals.
-ATTACH_MARGINALS_SQL = _with("SELECT term, category, n_tc, n_t, n_c, n FROM marg")
+ATTACH_MARGINALS_SQL = selection_sql("SELECT term, category, n_tc, n_t, n_c, n FROM marg")
 
 #: One-versus-rest tables.
-CONTINGENCY_TABLE_SQL = _with(
+CONTINGENCY_TABLE_SQL = selection_sql(
     "SELECT term, category, n_tc AS a, n_t - n_tc AS b, n_c - n_tc AS c, n - n_c - n_t + n_tc AS d FROM marg"
 )
 
 #: Pairs with nonzero denominator.
-DROP_DEGENERATE_PAIRS_SQL = _with(
+DROP_DEGENERATE_PAIRS_SQL = selection_sql(
     "SELECT term, category, n_tc, n_t, n_c, n FROM marg WHERE n_t <> 0 AND n_t <> n AND n_c <> 0 AND n_c <> n"
 )
 
 #: Chi-square scores.
-CHI_SQUARE_SCORES_SQL = _with("SELECT category, term, chi2 FROM scored")
+CHI_SQUARE_SCORES_SQL = selection_sql("SELECT category, term, chi2 FROM scored")
 
 #: Postings of distinct terms per document.
-DOCUMENT_TERMS_SQL = _with("SELECT term, category FROM postings")
+DOCUMENT_TERMS_SQL = selection_sql("SELECT term, category FROM postings")
 
 #: Merged dictionary with code-point positions.
-MERGED_DICTIONARY_SQL = _with(
+MERGED_DICTIONARY_SQL = selection_sql(
     "SELECT term, CAST(row_number() OVER (ORDER BY term) AS INTEGER) AS position "
     "FROM (SELECT DISTINCT term FROM selected)"
 )
 
 #: Corpus size and number of categories.
-CORPUS_SUMMARY_SQL = _with("SELECT n, CAST((SELECT count(*) FROM stats) AS BIGINT) AS n_categories FROM total")
+CORPUS_SUMMARY_SQL = selection_sql("SELECT n, CAST((SELECT count(*) FROM stats) AS BIGINT) AS n_categories FROM total")
 
 #: Report lines: category lines then the dictionary line.
-REPORT_LINES_SQL = _with(
+REPORT_LINES_SQL = selection_sql(
     """
 SELECT CAST(row_number() OVER (ORDER BY section, category) AS INTEGER) AS line_no, line FROM (
   SELECT 0 AS section, category,
@@ -125,7 +128,7 @@ SELECT CAST(row_number() OVER (ORDER BY section, category) AS INTEGER) AS line_n
 )
 
 #: Selected terms with their cells and direction.
-SELECTED_TERM_DIRECTION_SQL = _with(
+SELECTED_TERM_DIRECTION_SQL = selection_sql(
     """
 SELECT category, rank, term, chi2, n_tc AS a, n_t - n_tc AS b, n_c - n_tc AS c, n - n_c - n_t + n_tc AS d,
        n_tc * (n - n_c - n_t + n_tc) > (n_t - n_tc) * (n_c - n_tc) AS over_represented
@@ -177,16 +180,16 @@ SELECT word, CAST(count(*) AS BIGINT) AS count FROM words
 WHERE length(word) > 1 AND word NOT IN (SELECT word FROM stop) GROUP BY word"""
 
 #: Selection with the star rating as label.
-SELECT_TERMS_BY_RATING_SQL = _with(
+SELECT_TERMS_BY_RATING_SQL = selection_sql(
     "SELECT category, rank, term, chi2 FROM selected",
     label="regexp_replace(CAST(overall AS VARCHAR), '\\.0$', '')",
 )
 
 #: Selection over review titles.
-SELECT_TERMS_IN_SUMMARIES_SQL = _with("SELECT category, rank, term, chi2 FROM selected", text="summary")
+SELECT_TERMS_IN_SUMMARIES_SQL = selection_sql("SELECT category, rank, term, chi2 FROM selected", text="summary")
 
 #: Selection over distinct rows.
-SELECT_TERMS_DEDUPLICATED_SQL = _with(
+SELECT_TERMS_DEDUPLICATED_SQL = selection_sql(
     "SELECT category, rank, term, chi2 FROM selected", source="(SELECT DISTINCT * FROM reviews)"
 )
 
@@ -199,7 +202,7 @@ SELECT coalesce(s.category, o.category) AS category, supplied, observed, observe
 FROM s FULL OUTER JOIN o ON s.category = o.category"""
 
 #: Documents, documents with text, documents with terms and vocabulary per category.
-CATEGORY_VOCABULARY_SIZES_SQL = _with(
+CATEGORY_VOCABULARY_SIZES_SQL = selection_sql(
     """, per_doc AS (
   SELECT d.category, d.rid, (d.body IS NOT NULL AND d.body <> '') AS has_text,
          EXISTS (SELECT 1 FROM postings p WHERE p.rid = d.rid) AS has_terms
@@ -213,7 +216,7 @@ FROM per_doc GROUP BY category"""
 )
 
 #: The 100 terms in most labelled reviews.
-TOP_DOCUMENT_FREQUENCY_TERMS_SQL = _with(
+TOP_DOCUMENT_FREQUENCY_TERMS_SQL = selection_sql(
     """, nt AS (SELECT term, CAST(sum(n_tc) AS BIGINT) AS n_t FROM tc GROUP BY term)
 SELECT CAST(row_number() OVER (ORDER BY n_t DESC, term) AS INTEGER) AS rank, term, n_t,
        CAST(n_t AS DOUBLE) / (SELECT n FROM total) AS share
