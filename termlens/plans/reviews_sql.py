@@ -222,3 +222,11 @@ SELECT CAST(row_number() OVER (ORDER BY n_t DESC, term) AS INTEGER) AS rank, ter
        CAST(n_t AS DOUBLE) / (SELECT n FROM total) AS share
 FROM nt ORDER BY n_t DESC, term LIMIT 100"""
 )
+
+#: Labelled documents per category.
+CATEGORY_DOC_COUNTS_SQL = selection_sql("SELECT category, n_c FROM stats")
+
+#: Observed pair counts with their category's document count.
+TERM_CATEGORY_COUNTS_WITH_TOTALS_SQL = selection_sql(
+    "SELECT tc.term, tc.category, tc.n_tc, s.n_c FROM tc JOIN stats s ON s.category = tc.category"
+)
