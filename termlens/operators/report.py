@@ -29,17 +29,35 @@ def report_lines(selected: DataFrame) -> DataFrame:
 
     The dictionary line lists every distinct selected term in code-point
     order, separated by single spaces; it is empty when nothing was
-    selected, so the report always has at least one line. The report has
-    one row per category plus one, all bounded by the number of categories.
+    selected, so the report always has at least one line. Both kinds of
+    line come from one ``rollup`` over the selection: the per-category
+    groups give the category lines, the grand total the dictionary, so the
+    selection (and the corpus behind it) is computed once. Everything here
+    is bounded by the number of categories times ``top_n``.
     """
-    lines = category_lines(selected).select(F.lit(0).alias("section"), "category", "line")
-    dictionary = selected.agg(F.array_join(F.array_sort(F.collect_set("term")), " ").alias("line")).select(
-        F.lit(1).alias("section"), F.lit(None).cast("string").alias("category"), "line"
+    ranked = F.array_sort(F.collect_list(F.struct("rank", "term", "chi2")))
+    pairs = F.transform(ranked, lambda e: F.concat(e["term"], F.lit(":"), format_score(e["chi2"])))
+    is_total = F.grouping("category") == 1
+    grouped = selected.rollup("category").agg(
+        is_total.alias("is_total"),
+        F.array_join(pairs, " ").alias("pairs"),
+        F.array_join(F.array_sort(F.collect_set("term")), " ").alias("dictionary"),
     )
-    order = Window.orderBy("section", "category")
-    return lines.unionByName(dictionary).select(
-        F.row_number().over(order).alias("line_no"), "line"
+    lines = grouped.select(
+        F.col("is_total").cast("int").alias("section"),
+        "category",
+        F.when(F.col("is_total"), F.col("dictionary"))
+        .otherwise(F.concat(F.col("category"), F.lit(" "), F.col("pairs")))
+        .alias("line"),
     )
+    # A rollup over no rows has no grand total either; an empty dictionary
+    # line stands in for it (any real dictionary line sorts after '').
+    empty = selected.sparkSession.range(1).select(
+        F.lit(1).alias("section"), F.lit(None).cast("string").alias("category"), F.lit("").alias("line")
+    )
+    lines = lines.unionByName(empty).groupBy("section", "category").agg(F.max("line").alias("line"))
+    order = Window.orderBy("section", "category")
+    return lines.select(F.row_number().over(order).alias("line_no"), "line")
 
 
 def write_report(report: DataFrame, path: str) -> None:
