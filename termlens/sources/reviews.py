@@ -77,11 +77,50 @@ def parse_review_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ..
     )
 
 
+def _files_with_bom(spark: SparkSession, path: str) -> DataFrame:
+    """Paths of the files below ``path`` whose first bytes are a UTF-8 byte-order mark.
+
+    Only the file list is read by Spark; each task opens its files and reads
+    three bytes.
+    """
+
+    def heads(batches):
+        import pyarrow.fs as pafs
+
+        for batch in batches:
+            keep = []
+            for file_path in batch["file_path"]:
+                fs, inner = pafs.FileSystem.from_uri(file_path)
+                with fs.open_input_stream(inner) as handle:
+                    keep.append(handle.read(3) == b"\xef\xbb\xbf")
+            yield batch[keep]
+
+    listing = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file_path"))
+    return listing.mapInPandas(heads, "file_path string")
+
+
 def read_review_files(spark: SparkSession, path: str) -> DataFrame:
     """Read NDJSON review files (a file, folder or glob) into ``category, text``.
 
     Lines are split on line feeds only, so a carriage return stays part of
-    its line, where it counts as JSON white space.
+    its line, where it counts as JSON white space. The line reader drops a
+    byte-order mark at the very start of a file; such a first line is not
+    one clean JSON object, so it is dropped here as it would be when read
+    line by line.
     """
-    lines = spark.read.option("lineSep", "\n").text(path)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("seq"),
+    )
+    bom_files = [r["file_path"] for r in _files_with_bom(spark, path).collect()]
+    if bom_files:
+        firsts = (
+            lines.where(F.col("file_path").isin(bom_files) & (F.col("block_start") == 0))
+            .groupBy("file_path")
+            .agg(F.min("seq").alias("seq"))
+            .select("seq")
+        )
+        lines = lines.join(F.broadcast(firsts), "seq", "left_anti")
     return parse_review_lines(lines, "value")

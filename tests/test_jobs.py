@@ -84,3 +84,12 @@ def test_word_count_job(spark, tmp_path):
     got = {r.word: r["count"] for r in jobs.word_count_job(spark, str(tmp_path / "texts"), stop, str(tmp_path / "wc")).collect()}
     assert got == {"cat": 2, "dog": 1, "dogs": 1}
     assert {r.word: r["count"] for r in jobs.word_count_job(spark, str(tmp_path / "texts")).collect()}["the"] == 3
+
+
+def test_bom_at_file_start_is_skipped(spark, tmp_path):
+    # Made-up shard whose first line carries a byte-order mark.
+    folder = tmp_path / "bom"
+    _write(str(folder / "a.json"), ['﻿{"category":"Books","reviewText":"first"}', '{"category":"Books","reviewText":"second"}'])
+    _write(str(folder / "b.json"), ['{"category":"Music","reviewText":"first"}'])
+    counts = {r.category: r.n_c for r in jobs.category_count_job(spark, str(folder), str(tmp_path / "c")).collect()}
+    assert counts == {"Books": 1, "Music": 1}
