@@ -312,3 +312,44 @@ def review_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
     texts = spread(reviews(spark, folder).select(TEXT))
     return word_counts(texts, core_stopwords(spark, folder), TEXT)
+
+
+# ---------------------------------------------------------------- approximate counts and the classifier
+
+
+def approx_category_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: exact document count and a HyperLogLog estimate of its vocabulary size."""
+    from termlens.operators.approx import approx_vocabulary_sizes
+
+    return approx_vocabulary_sizes(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT)
+
+
+def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms in at least 1% of labelled reviews, with estimated document counts."""
+    from termlens.operators.approx import approx_frequent_terms as frequent
+
+    return frequent(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT)
+
+
+def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 75 terms per category from term counts estimated on a document sample."""
+    from termlens.operators.approx import approx_select_terms
+
+    return approx_select_terms(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT, TOP_N)
+
+
+def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted category of every review with text, from its merged-dictionary terms.
+
+    The dictionary is the union of the 75 selected terms per category; a
+    Bernoulli naive Bayes model is trained on the labelled reviews with text
+    and applied to all reviews with text (labelled or not).
+    """
+    from termlens.operators.classifier import dictionary_terms, predict_categories, train_category_classifier
+
+    stop = core_stopwords(spark, folder)
+    docs = reviews(spark, folder)
+    dictionary = dictionary_terms(_selection(spark, folder).selected)
+    model = train_category_classifier(docs, dictionary, stop, LABEL, TEXT)
+    keep = ("reviewerID", "asin", "unixReviewTime", LABEL)
+    return predict_categories(model, docs, stop, TEXT, keep)

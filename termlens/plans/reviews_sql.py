@@ -230,3 +230,9 @@ CATEGORY_DOC_COUNTS_SQL = selection_sql("SELECT category, n_c FROM stats")
 TERM_CATEGORY_COUNTS_WITH_TOTALS_SQL = selection_sql(
     "SELECT tc.term, tc.category, tc.n_tc, s.n_c FROM tc JOIN stats s ON s.category = tc.category"
 )
+
+#: Terms in at least 0.75% of labelled reviews (exact below the sampling size).
+APPROX_FREQUENT_TERMS_SQL = selection_sql(
+    """, nt AS (SELECT term, sum(n_tc) AS n_t FROM tc GROUP BY term)
+SELECT term, CAST(n_t AS DOUBLE) AS approx_n_t FROM nt WHERE n_t >= 0.0075 * (SELECT n FROM total)"""
+)
