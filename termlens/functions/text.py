@@ -86,22 +86,23 @@ def _rare_multi() -> tuple[tuple[str, str], ...]:
 def casefold(text: Column) -> Column:
     """Full Unicode case folding of a string column (Python's ``str.casefold``).
 
-    ``lower`` does most of the work. ``ß`` is replaced on every row; the other
-    multi-character foldings (ligatures, Greek with iota subscript, ...) are
-    applied only to rows that contain one of them, detected with one cheap
-    ``translate`` pass; a final ``translate`` applies the one-character
-    foldings such as final sigma and micro sign. Null stays null.
+    ``lower`` does most of the work and ``ß`` is replaced on every row. One
+    ``translate`` then applies the one-character foldings (final sigma,
+    micro sign, ...) and deletes the rare characters that fold to several
+    characters (ligatures, Greek with iota subscript, ...). When nothing was
+    deleted, which is almost always, that is the result; otherwise the row
+    goes through the ``replace`` chain for those characters first. Null
+    stays null.
     """
     single_from, single_to, _ = fold_tables()
     rare = _rare_multi()
-    rare_chars = "".join(src for src, _ in rare)
     low = F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
-    chained = low
+    quick = F.translate(low, single_from + "".join(src for src, _ in rare), single_to)
+    full = low
     for src, dst in rare:
-        chained = F.replace(chained, F.lit(src), F.lit(dst))
-    has_rare = F.length(F.translate(low, rare_chars, "")) < F.length(low)
-    low = F.when(has_rare, chained).otherwise(low)
-    return F.translate(low, single_from, single_to)
+        full = F.replace(full, F.lit(src), F.lit(dst))
+    full = F.translate(full, single_from, single_to)
+    return F.when(F.length(quick) == F.length(low), quick).otherwise(full)
 
 
 def split_tokens(folded: Column) -> Column:
