@@ -153,22 +153,26 @@ def report_lines(spark: SparkSession, folder: str) -> DataFrame:
     return build_report(_selection(spark, folder).selected)
 
 
-def selected_term_direction(spark: SparkSession, folder: str) -> DataFrame:
-    """Selected terms with their 2x2 tables and whether they are over-represented.
+def _ranked_with_direction(marginals: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """Top pairs per category with their 2x2 cells and whether the term is over-represented.
 
     The cells travel with the scores through the ranking, so no join back to
     the (large) pair table is needed.
     """
-    sel = _selection(spark, folder)
     from termlens.operators.scoring import chi_square_scores as score
 
-    scored = score(sel.marginals, keep_marginals=True)
-    ranked = top_terms(scored, TOP_N, keep=["n_tc", "n_t", "n_c", "n"])
+    scored = score(marginals, keep_marginals=True)
+    ranked = top_terms(scored, top_n, keep=["n_tc", "n_t", "n_c", "n"])
     cells = add_cells(ranked)
     over = (F.col("a") * F.col("d")) > (F.col("b") * F.col("c"))
     return cells.select("category", "rank", "term", "chi2", "a", "b", "c", "d", over.alias("over_represented"))
 
 
+def selected_term_direction(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected terms with their 2x2 tables and whether they are over-represented."""
+    return _ranked_with_direction(_selection(spark, folder).marginals)
+
+
 # ---------------------------------------------------------------- variants of the selection
 
 
@@ -183,6 +187,31 @@ def select_terms_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     return select(docs, core_stopwords(spark, folder), "rating", TEXT, TOP_N)
 
 
+def helpfulness_label(helpful: str = "helpful"):
+    """``'helpful'`` when more than half of a review's votes call it helpful, else ``'not helpful'``.
+
+    ``helpful`` holds ``[helpful votes, total votes]``. A review without votes
+    (null or short list, or zero total votes) gets no label and so counts
+    nowhere: nobody has judged it.
+    """
+    up, votes = F.get(F.col(helpful), 0), F.get(F.col(helpful), 1)
+    judged = (votes > F.lit(0)) & up.isNotNull()
+    return F.when(judged, F.when(up * F.lit(2) > votes, F.lit("helpful")).otherwise(F.lit("not helpful")))
+
+
+def select_terms_by_helpfulness(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms that separate reviews voted helpful from those voted unhelpful.
+
+    The label comes from the vote counts (:func:`helpfulness_label`). With two
+    labels both get the same scores, so each row also says whether the term
+    is over-represented in its label's reviews: the helpful label's
+    over-represented terms are the words of helpful reviews.
+    """
+    docs = reviews(spark, folder).select(helpfulness_label().alias("helpfulness"), F.col(TEXT))
+    sel = chi_square_selection(docs, core_stopwords(spark, folder), "helpfulness", TEXT, TOP_N)
+    return _ranked_with_direction(sel.marginals).select("category", "rank", "term", "chi2", "over_represented")
+
+
 def select_terms_in_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square selection per category over the review titles (``summary``)."""
     return select(reviews(spark, folder), core_stopwords(spark, folder), LABEL, "summary", TOP_N)

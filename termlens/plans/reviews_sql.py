@@ -185,6 +185,15 @@ SELECT_TERMS_BY_RATING_SQL = selection_sql(
     label="regexp_replace(CAST(overall AS VARCHAR), '\\.0$', '')",
 )
 
+#: Helpful against unhelpful reviews, by their votes, with each term's direction.
+SELECT_TERMS_BY_HELPFULNESS_SQL = selection_sql(
+    """
+SELECT category, rank, term, chi2, n_tc * (n - n_c - n_t + n_tc) > (n_t - n_tc) * (n_c - n_tc) AS over_represented
+FROM ranked WHERE rank <= 75""",
+    label="CASE WHEN helpful[2] > 0 AND helpful[1] IS NOT NULL "
+    "THEN CASE WHEN 2 * helpful[1] > helpful[2] THEN 'helpful' ELSE 'not helpful' END END",
+)
+
 #: Selection over review titles.
 SELECT_TERMS_IN_SUMMARIES_SQL = selection_sql("SELECT category, rank, term, chi2 FROM selected", text="summary")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from termlens.plans import reviews
-from termlens.plans.selection import select_terms
+from termlens.plans.selection import chi_square_selection, select_terms
 from termlens.sources.stopwords import stopword_list
 from termlens.sources.tables import read_table
 
@@ -32,3 +32,39 @@ def test_per_stopword_list_equals_one_run_per_list(spark, sf001):
         words = [r.word for r in stopword_list(lists, name).collect()]
         expected += [(name, *r) for r in select_terms(reviews.reviews(spark, sf001), words).collect()]
     assert got == normalise(expected)
+
+
+def test_helpfulness_labels_share_scores_with_opposite_directions(spark, sf001):
+    rows = reviews.select_terms_by_helpfulness(spark, sf001).collect()
+    by_label = {}
+    for r in rows:
+        by_label.setdefault(r.category, {})[r.term] = (r.chi2, r.over_represented)
+    assert set(by_label) == {"helpful", "not helpful"}
+    helpful, unhelpful = by_label["helpful"], by_label["not helpful"]
+    # Only observed pairs are scored: a term of one label's reviews alone has
+    # no pair under the other label, and it is over-represented where it is.
+    both = helpful.keys() & unhelpful.keys()
+    assert both
+    for term in both:
+        assert helpful[term][0] == unhelpful[term][0]
+        assert helpful[term][1] != unhelpful[term][1] or helpful[term][0] == 0.0
+    # A term selected under one label only is either unobserved under the
+    # other (and then over-represented where it is) or was ranked out there.
+    docs = reviews.reviews(spark, sf001).select(reviews.helpfulness_label().alias("label"), "reviewText")
+    scores = chi_square_selection(docs, reviews.core_stopwords(spark, sf001), "label").scores.collect()
+    scored = {(r.category, r.term): r.chi2 for r in scores}
+    for label, side, other in (("helpful", helpful, unhelpful), ("not helpful", unhelpful, helpful)):
+        other_label = "not helpful" if label == "helpful" else "helpful"
+        cut = min(v[0] for v in other.values())
+        for term in side.keys() - other.keys():
+            if (other_label, term) in scored:
+                assert scored[(other_label, term)] <= cut
+            else:
+                assert side[term][1]
+
+
+def test_helpfulness_label_rule(spark):
+    votes = [([3, 4],), ([2, 4],), ([0, 0],), ([],), (None,), ([5, 9],), ([5],)]
+    df = spark.createDataFrame(votes, "helpful array<bigint>")
+    got = [r[0] for r in df.select(reviews.helpfulness_label()).collect()]
+    assert got == ["helpful", "not helpful", None, None, None, "helpful", None]
