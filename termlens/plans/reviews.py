@@ -382,3 +382,14 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     model = train_category_classifier(docs, dictionary, stop, LABEL, TEXT)
     keep = ("reviewerID", "asin", "unixReviewTime", LABEL)
     return predict_categories(model, docs, stop, TEXT, keep)
+
+
+def category_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out recall and precision per category of the merged-dictionary classifier.
+
+    A fifth of the reviews (by a hash of the whole row) is held out; the
+    dictionary and the model come from the rest.
+    """
+    from termlens.plans.classification import held_out_accuracy
+
+    return held_out_accuracy(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT, TOP_N)
