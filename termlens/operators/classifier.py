@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from termlens.functions import text as tx
 from termlens.operators.filters import documents_with_text
-from termlens.session import MAX_BROADCAST_ROWS
+from termlens.session import MAX_BROADCAST_ROWS, spread
 from termlens.sources.stopwords import Stopwords
 
 
@@ -40,7 +40,7 @@ def train_category_classifier(
     smoothing: float = 1.0,
 ) -> PipelineModel:
     """Fit the classifier on labelled documents with text."""
-    training = _with_terms(documents_with_text(docs, label, text), stopwords, text)
+    training = _with_terms(spread(documents_with_text(docs, label, text)), stopwords, text)
     vectorizer = CountVectorizerModel.from_vocabulary(dictionary, inputCol="_terms", outputCol="_features", binary=True)
     indexer = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc")
     bayes = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
@@ -55,7 +55,8 @@ def predict_categories(model: PipelineModel, docs: DataFrame, stopwords, text: s
     """``keep..., predicted_category, confidence`` for every document with text."""
     labels = model.stages[1].labels
     vectorizer, bayes = model.stages[0], model.stages[2]
-    scored = bayes.transform(vectorizer.transform(_with_terms(docs.where(F.col(text).isNotNull()), stopwords, text)))
+    present = spread(docs.where(F.col(text).isNotNull()))
+    scored = bayes.transform(vectorizer.transform(_with_terms(present, stopwords, text)))
     to_label = IndexToString(inputCol="_prediction", outputCol="predicted_category", labels=labels)
     from pyspark.ml.functions import vector_to_array
 

@@ -20,6 +20,7 @@ from termlens.operators.selection import merged_dictionary as build_dictionary
 from termlens.operators.selection import top_terms
 from termlens.plans.selection import chi_square_selection
 from termlens.plans.selection import select_terms as select
+from termlens.session import spread
 from termlens.sources.stopwords import Stopwords, stopword_list
 from termlens.sources.tables import read_table
 
@@ -291,7 +292,7 @@ def category_vocabulary_sizes(spark: SparkSession, folder: str) -> DataFrame:
     category; both are partially aggregated before their shuffles.
     """
     stop = core_stopwords(spark, folder)
-    docs = flt.labelled_documents(reviews(spark, folder), LABEL).select(LABEL, TEXT)
+    docs = spread(flt.labelled_documents(reviews(spark, folder), LABEL).select(LABEL, TEXT))
     terms = F.when(flt.present(TEXT), tx.distinct_terms(F.col(TEXT), stop.inline)).otherwise(
         F.array().cast("array<string>")
     )
@@ -337,7 +338,6 @@ def top_document_frequency_terms(spark: SparkSession, folder: str, k: int = 100)
 def review_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every term over all review texts, whatever their category."""
     from termlens.operators.terms import word_counts
-    from termlens.session import spread
 
     texts = spread(reviews(spark, folder).select(TEXT))
     return word_counts(texts, core_stopwords(spark, folder), TEXT)
