@@ -169,6 +169,60 @@ def _ranked_with_direction(marginals: DataFrame, top_n: int = TOP_N) -> DataFram
     return cells.select("category", "rank", "term", "chi2", "a", "b", "c", "d", over.alias("over_represented"))
 
 
+def category_doc_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """N_c: labelled reviews per category, with or without text."""
+    return cnt.category_doc_counts(reviews(spark, folder), LABEL)
+
+
+def category_stats_io(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Save the category counts as JSON records and return the copy read back.
+
+    This is how counts taken once are handed to later scoring runs. Without
+    ``path`` a fresh folder below the session's shared folder is used.
+    """
+    from termlens.session import new_run_folder
+    from termlens.sources.counts import load_category_counts, save_category_counts
+
+    path = path or new_run_folder(spark, "category-counts")
+    save_category_counts(category_doc_counts(spark, folder), path)
+    return load_category_counts(spark, path)
+
+
+def top_terms_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank every scored pair within its category and keep the best 75."""
+    return top_terms(_selection(spark, folder).scores, TOP_N)
+
+
+def top_term_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per category with its ranked ``terms: array<struct<term, chi2>>``."""
+    from termlens.operators.selection import top_term_lists as nest
+
+    return nest(_selection(spark, folder).selected)
+
+
+def category_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(category, line)``: each category's report line with four-decimal scores."""
+    from termlens.operators.report import category_lines as lines
+
+    return lines(_selection(spark, folder).selected)
+
+
+def write_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the report as one UTF-8 text file and return its lines as read back.
+
+    Lines are numbered in file order. Without ``path`` a fresh folder below
+    the session's shared folder is used.
+    """
+    from termlens.operators.report import write_report as write
+    from termlens.session import new_run_folder
+
+    path = path or new_run_folder(spark, "report")
+    write(build_report(_selection(spark, folder).selected), path)
+    # The report is one small file, read as one split in file order.
+    lines = spark.read.option("lineSep", "\n").text(path).withColumn("_at", F.monotonically_increasing_id())
+    return lines.select(F.row_number().over(Window.orderBy("_at")).alias("line_no"), F.col("value").alias("line"))
+
+
 def selected_term_direction(spark: SparkSession, folder: str) -> DataFrame:
     """Selected terms with their 2x2 tables and whether they are over-represented."""
     return _ranked_with_direction(_selection(spark, folder).marginals)
@@ -335,6 +389,14 @@ def top_document_frequency_terms(spark: SparkSession, folder: str, k: int = 100)
     )
 
 
+def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every term over the lines of the plain text files (``text_lines``)."""
+    from termlens.operators.terms import word_counts
+
+    lines = spread(read_table(spark, folder, "text_lines").select("line"))
+    return word_counts(lines, core_stopwords(spark, folder), "line")
+
+
 def review_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every term over all review texts, whatever their category."""
     from termlens.operators.terms import word_counts

@@ -127,6 +127,18 @@ SELECT CAST(row_number() OVER (ORDER BY section, category) AS INTEGER) AS line_n
 )"""
 )
 
+#: Report lines of the categories alone.
+CATEGORY_LINES_SQL = selection_sql(
+    """
+SELECT category, category || ' ' || string_agg(term || ':' || printf('%.4f', chi2), ' ' ORDER BY rank) AS line
+FROM selected GROUP BY category"""
+)
+
+#: Ranked term lists per category.
+TOP_TERM_LISTS_SQL = selection_sql(
+    "SELECT category, list(row(term, chi2) ORDER BY rank) AS terms FROM selected GROUP BY category"
+)
+
 #: Selected terms with their cells and direction.
 SELECTED_TERM_DIRECTION_SQL = selection_sql(
     """
@@ -172,6 +184,13 @@ TOKENIZE_SQL = (
 #: Same as TOKENIZE_SQL (stopword removal is the last tokenizer step).
 DROP_STOPWORDS_SQL = TOKENIZE_SQL
 
+#: Word counts over the lines of the text files.
+WORD_COUNT_SQL = f"""
+WITH stop AS (SELECT DISTINCT word FROM stopword_lists WHERE list_name = 'core'),
+words AS (SELECT unnest({split_sql(fold_sql('line')) }) AS word FROM text_lines WHERE line IS NOT NULL)
+SELECT word, CAST(count(*) AS BIGINT) AS count FROM words
+WHERE length(word) > 1 AND word NOT IN (SELECT word FROM stop) GROUP BY word"""
+
 #: Word counts over all review texts.
 REVIEW_WORD_COUNT_SQL = f"""
 WITH stop AS (SELECT DISTINCT word FROM stopword_lists WHERE list_name = 'core'),

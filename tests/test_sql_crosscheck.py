@@ -17,8 +17,15 @@ REVIEW_QUERIES = [
     "chi_square_scores", "merged_dictionary", "report_lines", "selected_term_direction", "select_terms_by_rating",
     "select_terms_by_helpfulness",
     "select_terms_in_summaries", "select_terms_deduplicated", "snapshot_count_drift", "category_vocabulary_sizes",
-    "top_document_frequency_terms", "review_word_count",
+    "top_document_frequency_terms", "review_word_count", "category_doc_counts", "top_term_lists",
+    "category_lines", "word_count",
 ]
+# Queries whose result another query's SQL already states.
+SAME_RESULT_AS = {
+    "category_stats_io": "CATEGORY_DOC_COUNTS_SQL",
+    "top_terms_per_category": "SELECT_TERMS_SQL",
+    "write_report": "REPORT_LINES_SQL",
+}
 CORPUS_QUERIES = [
     "select_terms_by_language", "select_terms_by_source", "select_terms_by_role", "select_terms_by_quality",
     "select_terms_by_toxicity",
@@ -42,6 +49,13 @@ def test_review_query_matches_sql(spark, folder, duck, name):
     assert got == expected
 
 
+@pytest.mark.parametrize("name", sorted(SAME_RESULT_AS))
+def test_review_query_matches_shared_sql(spark, folder, duck, name):
+    got = normalise(getattr(reviews, name)(spark, folder).collect())
+    expected = normalise(duck.execute(getattr(reviews_sql, SAME_RESULT_AS[name])).fetchall())
+    assert got == expected
+
+
 @pytest.mark.parametrize("name", CORPUS_QUERIES)
 def test_corpus_query_matches_sql(spark, folder, duck, name):
     got = normalise(getattr(corpora, name)(spark, folder).collect())
