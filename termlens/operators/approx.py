@@ -14,12 +14,12 @@ from tokenizing less:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.operators.counts import category_doc_counts, corpus_summary, term_category_counts
 from termlens.operators.filters import drop_degenerate_pairs
-from termlens.operators.scoring import category_marginals, chi_square
+from termlens.operators.scoring import category_marginals, chi_square, term_totals
 from termlens.operators.selection import DEFAULT_TOP_N, top_terms
 from termlens.operators.terms import document_terms
 from termlens.session import spread
@@ -107,8 +107,8 @@ def approx_select_terms(
     tc = term_category_counts(document_terms(spread(sample), Stopwords.of(stopwords), label, text))
     if rate < 1.0:
         tc = tc.withColumn("n_tc", F.col("n_tc") / F.lit(rate))
-    marginals, _ = category_marginals(counts)
-    pairs = tc.withColumn("n_t", F.sum("n_tc").over(Window.partitionBy("term"))).join(marginals, "category")
+    marginals, categories = category_marginals(counts)
+    pairs = term_totals(tc, categories=categories).join(marginals, "category")
     if rate >= 1.0:
         chi2 = chi_square(F.col("n"), F.col("n_tc"), F.col("n_t"), F.col("n_c"))
     else:

@@ -21,37 +21,63 @@ from termlens.operators.filters import drop_degenerate_pairs
 from termlens.session import MAX_BROADCAST_ROWS, small_side
 
 
+#: Most categories for which ``N_t`` is a window per term. The window holds
+#: one row per category of a term, so this bounds its largest partition;
+#: with more categories (say, one per product) a common term would make one
+#: huge window task, and ``N_t`` is aggregated and joined back instead.
+WINDOW_MAX_CATEGORIES = 10_000
+
+
 def category_marginals(
     category_counts: DataFrame, by: Sequence[str] = (), max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> tuple[DataFrame, bool]:
+) -> tuple[DataFrame, int | None]:
     """Category counts with the corpus size ``n`` of their group attached.
 
     The table has one row per category, so it is normally tiny: it is then
-    collected once (size checked) and returned as a broadcast table. A table
-    above the bound stays distributed and is joined with a shuffle.
+    collected once (size checked) and returned as a broadcast table with its
+    row count. A table above the bound stays distributed (count ``None``)
+    and is joined with a shuffle.
     """
     counts = category_counts.select(*by, "category", "n_c")
-    table, small = small_side(counts, max_broadcast_rows)
-    if small or by:
+    table, rows = small_side(counts, max_broadcast_rows)
+    if rows is not None or by:
         # Small table, or one corpus per group: a window per group is cheap.
         w = Window.partitionBy(*by)
-        return table.withColumn("n", F.sum("n_c").over(w).cast("bigint")), small
+        return table.withColumn("n", F.sum("n_c").over(w).cast("bigint")), rows
     total = counts.agg(F.coalesce(F.sum("n_c"), F.lit(0))).first()[0]
-    return table.withColumn("n", F.lit(int(total)).cast("bigint")), small
+    return table.withColumn("n", F.lit(int(total)).cast("bigint")), rows
+
+
+def term_totals(term_category: DataFrame, by: Sequence[str] = (), categories: int | None = None,
+                window_max_categories: int = WINDOW_MAX_CATEGORIES) -> DataFrame:
+    """The pairs with ``n_t``, the sum of ``n_tc`` over every category holding the term.
+
+    The sum keeps the type of ``n_tc`` (a long for exact counts).
+
+    With at most ``window_max_categories`` categories this is a window per
+    term: one shuffle, and no window partition larger than the number of
+    categories. With more (or an unknown number), ``n_t`` is a grouped sum,
+    partially aggregated in every task, joined back to the pairs on the
+    term; a term found in most categories then only makes one large join
+    partition, which adaptive execution splits.
+    """
+    if categories is not None and categories <= window_max_categories:
+        return term_category.withColumn("n_t", F.sum("n_tc").over(Window.partitionBy(*by, "term")))
+    totals = term_category.groupBy(*by, "term").agg(F.sum("n_tc").alias("n_t"))
+    return term_category.join(totals, [*by, "term"], "inner")
 
 
-def attach_marginals(term_category: DataFrame, category_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attach_marginals(term_category: DataFrame, category_counts: DataFrame, by: Sequence[str] = (),
+                     window_max_categories: int = WINDOW_MAX_CATEGORIES) -> DataFrame:
     """Give each observed pair its ``n_t``, ``n_c`` and ``n``.
 
     ``n_t`` is summed over *all* categories holding the term before the join
     with the category counts, so a category missing from supplied counts
     still adds to ``n_t``; its own pairs then drop out of the inner join.
-    The window for ``n_t`` holds at most one row per category of a term, so
-    a frequent term never makes a large window partition.
+    See :func:`term_totals` for how ``n_t`` is computed.
     """
-    marginals, _ = category_marginals(category_counts, by)
-    term_window = Window.partitionBy(*by, "term")
-    with_nt = term_category.withColumn("n_t", F.sum("n_tc").over(term_window).cast("bigint"))
+    marginals, categories = category_marginals(category_counts, by)
+    with_nt = term_totals(term_category, by, categories, window_max_categories)
     return with_nt.join(marginals, [*by, "category"], "inner").select(
         *by, "term", "category", "n_tc", "n_t", "n_c", "n"
     )

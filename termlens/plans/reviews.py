@@ -267,6 +267,20 @@ def select_terms_by_helpfulness(spark: SparkSession, folder: str) -> DataFrame:
     return _ranked_with_direction(sel.marginals).select("category", "rank", "term", "chi2", "over_represented")
 
 
+def select_terms_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The 75 terms that best distinguish each product's reviews from all other reviews.
+
+    The label is the product key, so there are as many categories as
+    products and one product may hold a large share of the reviews. Product
+    counts are broadcast only while they fit the size bound, and past
+    :data:`~termlens.operators.scoring.WINDOW_MAX_CATEGORIES` products the
+    term totals are joined rather than windowed, so a term found in most
+    products never lands in a single window task.
+    """
+    docs = reviews(spark, folder).select(F.col("asin").alias("product"), F.col(TEXT))
+    return select(docs, core_stopwords(spark, folder), "product", TEXT, TOP_N)
+
+
 def select_terms_in_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square selection per category over the review titles (``summary``)."""
     return select(reviews(spark, folder), core_stopwords(spark, folder), LABEL, "summary", TOP_N)

@@ -213,6 +213,9 @@ FROM ranked WHERE rank <= 75""",
     "THEN CASE WHEN 2 * helpful[1] > helpful[2] THEN 'helpful' ELSE 'not helpful' END END",
 )
 
+#: Selection with the product as label.
+SELECT_TERMS_BY_PRODUCT_SQL = selection_sql("SELECT category, rank, term, chi2 FROM selected", label="asin")
+
 #: Selection over review titles.
 SELECT_TERMS_IN_SUMMARIES_SQL = selection_sql("SELECT category, rank, term, chi2 FROM selected", text="summary")
 

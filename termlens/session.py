@@ -58,16 +58,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Return ``(table, broadcast)`` for a side input of a join.
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, int | None]:
+    """Return ``(table, rows)`` for a side input of a join.
 
     The table is computed once; when it has at most ``max_rows`` rows its
     rows are brought to the driver (a proven, small bound) and it comes back
-    as a broadcast local table. Otherwise the original DataFrame comes back
-    unchanged and the join shuffles.
+    as a broadcast local table with its row count. Otherwise the original
+    DataFrame comes back unchanged with ``None``, and the join shuffles.
     """
     rows = df.limit(max_rows + 1).collect()
     if len(rows) <= max_rows:
         local = df.sparkSession.createDataFrame(rows, df.schema)
-        return F.broadcast(local), True
-    return df, False
+        return F.broadcast(local), len(rows)
+    return df, None

@@ -15,7 +15,7 @@ REVIEW_QUERIES = [
     "split_tokens", "drop_short_tokens", "drop_stopwords", "tokenize", "document_terms", "corpus_summary",
     "term_category_counts", "term_doc_counts", "attach_marginals", "contingency_table", "drop_degenerate_pairs",
     "chi_square_scores", "merged_dictionary", "report_lines", "selected_term_direction", "select_terms_by_rating",
-    "select_terms_by_helpfulness",
+    "select_terms_by_helpfulness", "select_terms_by_product",
     "select_terms_in_summaries", "select_terms_deduplicated", "snapshot_count_drift", "category_vocabulary_sizes",
     "top_document_frequency_terms", "review_word_count", "category_doc_counts", "top_term_lists",
     "category_lines", "word_count",

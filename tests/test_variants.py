@@ -68,3 +68,18 @@ def test_helpfulness_label_rule(spark):
     df = spark.createDataFrame(votes, "helpful array<bigint>")
     got = [r[0] for r in df.select(reviews.helpfulness_label()).collect()]
     assert got == ["helpful", "not helpful", None, None, None, "helpful", None]
+
+
+def test_term_totals_joined_equal_windowed(spark, sf001):
+    from termlens.operators.scoring import attach_marginals, term_totals
+
+    docs = reviews.reviews(spark, sf001).withColumn("year", reviews.review_year())
+    stop = reviews.core_stopwords(spark, sf001)
+    for label, by in (("asin", ()), ("category", ("year",))):
+        sel = chi_square_selection(docs, stop, label, by=by)
+        windowed = attach_marginals(sel.term_category, sel.category_counts, by)
+        joined = attach_marginals(sel.term_category, sel.category_counts, by, window_max_categories=0)
+        assert normalise(windowed.collect()) == normalise(joined.collect())
+        plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+        assert "Window" in plan(term_totals(sel.term_category, by, categories=10))
+        assert "Window" not in plan(term_totals(sel.term_category, by, categories=None))
