@@ -20,8 +20,8 @@ from termlens.operators.selection import merged_dictionary as build_dictionary
 from termlens.operators.selection import top_terms
 from termlens.plans.selection import chi_square_selection
 from termlens.plans.selection import select_terms as select
-from termlens.session import spread
-from termlens.sources.stopwords import Stopwords, stopword_list
+from termlens.session import shared_folder, spread
+from termlens.sources.stopwords import Stopwords, stopword_list, stopword_sets
 from termlens.sources.tables import read_table
 
 LABEL = "category"
@@ -311,19 +311,29 @@ def select_terms_per_stopword_list(spark: SparkSession, folder: str) -> DataFram
     corpus is therefore scored once without stopwords; per category the best
     ``top_n + k`` pairs are kept, ``k`` being the size of the largest list,
     which is enough for any list to still find its ``top_n`` terms after
-    removing its own words. Each list then filters and ranks that small table.
+    removing its own words. That small table is checkpointed, and each list
+    filters and ranks it. All lists are loaded in one job.
     """
-    lists_table = read_table(spark, folder, "stopword_lists")
-    names = [r["list_name"] for r in lists_table.select("list_name").distinct().collect()]
-    lists = {name: Stopwords.from_frame(stopword_list(lists_table, name)) for name in sorted(names)}
-    widest = max((len(s.inline) for s in lists.values()), default=0)
-    scores = chi_square_selection(reviews(spark, folder), (), LABEL, TEXT, TOP_N).scores
-    candidates = top_terms(scores, TOP_N + widest)
+    lists = stopword_sets(read_table(spark, folder, "stopword_lists"))
+    inline = {name: stop for name, stop in lists.items() if stop.frame is None}
     runs = []
+    if inline:
+        widest = max(len(s.inline) for s in inline.values())
+        scores = chi_square_selection(reviews(spark, folder), (), LABEL, TEXT, TOP_N).scores
+        # The candidates (categories x (top_n + k) rows) are saved once to the
+        # shared checkpoint folder, so every list ranks the saved copy instead
+        # of scoring the corpus again.
+        shared_folder(spark)
+        candidates = top_terms(scores, TOP_N + widest).checkpoint()
+        for name, stop in inline.items():
+            kept = candidates.where(~F.col("term").isin(list(stop.inline))) if stop.inline else candidates
+            ranked = top_terms(kept.drop("rank"), TOP_N)
+            runs.append(ranked.select(F.lit(name).alias("list_name"), "category", "rank", "term", "chi2"))
     for name, stop in lists.items():
-        kept = candidates.where(~F.col("term").isin(list(stop.inline))) if stop.inline else candidates
-        ranked = top_terms(kept.drop("rank"), TOP_N)
-        runs.append(ranked.select(F.lit(name).alias("list_name"), "category", "rank", "term", "chi2"))
+        if stop.frame is not None:
+            # A list too large to inline is applied by a join in its own full selection.
+            ranked = select(reviews(spark, folder), stop, LABEL, TEXT, TOP_N)
+            runs.append(ranked.select(F.lit(name).alias("list_name"), "category", "rank", "term", "chi2"))
     if not runs:
         return spark.createDataFrame([], "list_name string, category string, rank int, term string, chi2 double")
     out = runs[0]

@@ -75,3 +75,24 @@ class Stopwords:
         if self.frame is None:
             return terms
         return terms.join(self.frame.withColumnRenamed("word", column), column, "left_anti")
+
+
+def stopword_sets(lists: DataFrame, max_inline: int = MAX_INLINE_STOPWORDS) -> dict[str, Stopwords]:
+    """Every named list of a ``(list_name, line_no, word)`` table as a :class:`Stopwords`.
+
+    The distinct ``(list_name, word)`` pairs of all lists are read in one
+    job when they number at most ``max_inline`` in total (a list whose
+    lines are all null is still named, with no words); otherwise each list
+    is loaded on its own and may stay a table.
+    """
+    pairs = lists.where(F.col("list_name").isNotNull()).select("list_name", "word").distinct()
+    rows = pairs.limit(max_inline + 1).collect()
+    if len(rows) <= max_inline:
+        words: dict[str, set[str]] = {}
+        for r in rows:
+            bucket = words.setdefault(r["list_name"], set())
+            if r["word"] is not None:
+                bucket.add(r["word"])
+        return {name: Stopwords.of(words[name]) for name in sorted(words)}
+    names = sorted(r["list_name"] for r in pairs.select("list_name").distinct().collect())
+    return {name: Stopwords.from_frame(stopword_list(lists, name), max_inline=max_inline) for name in names}

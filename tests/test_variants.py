@@ -83,3 +83,25 @@ def test_term_totals_joined_equal_windowed(spark, sf001):
         plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
         assert "Window" in plan(term_totals(sel.term_category, by, categories=10))
         assert "Window" not in plan(term_totals(sel.term_category, by, categories=None))
+
+
+def test_all_stopword_lists_load_as_written(spark, data_root):
+    import os
+
+    from termlens.sources.stopwords import stopword_sets
+
+    for sub in ("sf0.01", "odd"):
+        lists = read_table(spark, os.path.join(data_root, sub), "stopword_lists")
+        rows = lists.collect()
+        expected = {}
+        for r in rows:
+            words = expected.setdefault(r.list_name, set())
+            if r.word is not None:
+                words.add(r.word)
+        got = stopword_sets(lists)
+        assert {name: set(s.inline) for name, s in got.items()} == expected
+        # Past the inline bound every list stays a table with the same words.
+        tables = stopword_sets(lists, max_inline=1)
+        for name, stop in tables.items():
+            held = set(stop.inline) if stop.frame is None else {r.word for r in stop.frame.collect()}
+            assert held == expected[name]
