@@ -83,8 +83,11 @@ class CountStore:
         Returns the new version, or the current one when nothing was new.
         """
         current = self.version()
-        done = {r["batch_key"] for r in self.merged_keys().collect()} if current else set()
-        todo = sorted(set(keys) - done)
+        wanted = sorted(set(keys))
+        # Only this merge's keys are looked up: the merged list grows with every batch.
+        merged_before = self.merged_keys().where(F.col("batch_key").isin(wanted)) if current else None
+        done = {r["batch_key"] for r in merged_before.collect()} if merged_before is not None else set()
+        todo = [k for k in wanted if k not in done]
         if not todo:
             return current
         batch = docs.where(F.col(key_column).isin(todo))
