@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termlens.functions import text as tx
+from termlens.operators import approx, classifier, report, scoring, terms
 from termlens.operators import counts as cnt
 from termlens.operators import filters as flt
-from termlens.operators.report import report_lines as build_report
+from termlens.operators import selection as sel_ops
 from termlens.operators.scoring import contingency_table as add_cells
-from termlens.operators.selection import merged_dictionary as build_dictionary
 from termlens.operators.selection import top_terms
+from termlens.plans import classification
 from termlens.plans.selection import chi_square_selection
 from termlens.plans.selection import select_terms as select
-from termlens.session import shared_folder, spread
+from termlens.session import new_run_folder, shared_folder, spread
+from termlens.sources import counts as saved
 from termlens.sources.stopwords import Stopwords, stopword_list, stopword_sets
 from termlens.sources.tables import read_table
 
@@ -146,12 +148,12 @@ def select_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct selected terms with their code-point position."""
-    return build_dictionary(_selection(spark, folder).selected)
+    return sel_ops.merged_dictionary(_selection(spark, folder).selected)
 
 
 def report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Report lines: one per category with four-decimal scores, then the dictionary."""
-    return build_report(_selection(spark, folder).selected)
+    return report.report_lines(_selection(spark, folder).selected)
 
 
 def _ranked_with_direction(marginals: DataFrame, top_n: int = TOP_N) -> DataFrame:
@@ -160,9 +162,7 @@ def _ranked_with_direction(marginals: DataFrame, top_n: int = TOP_N) -> DataFram
     The cells travel with the scores through the ranking, so no join back to
     the (large) pair table is needed.
     """
-    from termlens.operators.scoring import chi_square_scores as score
-
-    scored = score(marginals, keep_marginals=True)
+    scored = scoring.chi_square_scores(marginals, keep_marginals=True)
     ranked = top_terms(scored, top_n, keep=["n_tc", "n_t", "n_c", "n"])
     cells = add_cells(ranked)
     over = (F.col("a") * F.col("d")) > (F.col("b") * F.col("c"))
@@ -180,12 +180,9 @@ def category_stats_io(spark: SparkSession, folder: str, path: str | None = None)
     This is how counts taken once are handed to later scoring runs. Without
     ``path`` a fresh folder below the session's shared folder is used.
     """
-    from termlens.session import new_run_folder
-    from termlens.sources.counts import load_category_counts, save_category_counts
-
     path = path or new_run_folder(spark, "category-counts")
-    save_category_counts(category_doc_counts(spark, folder), path)
-    return load_category_counts(spark, path)
+    saved.save_category_counts(category_doc_counts(spark, folder), path)
+    return saved.load_category_counts(spark, path)
 
 
 def top_terms_per_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,16 +192,12 @@ def top_terms_per_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_term_lists(spark: SparkSession, folder: str) -> DataFrame:
     """One row per category with its ranked ``terms: array<struct<term, chi2>>``."""
-    from termlens.operators.selection import top_term_lists as nest
-
-    return nest(_selection(spark, folder).selected)
+    return sel_ops.top_term_lists(_selection(spark, folder).selected)
 
 
 def category_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(category, line)``: each category's report line with four-decimal scores."""
-    from termlens.operators.report import category_lines as lines
-
-    return lines(_selection(spark, folder).selected)
+    return report.category_lines(_selection(spark, folder).selected)
 
 
 def write_report(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -213,11 +206,8 @@ def write_report(spark: SparkSession, folder: str, path: str | None = None) -> D
     Lines are numbered in file order. Without ``path`` a fresh folder below
     the session's shared folder is used.
     """
-    from termlens.operators.report import write_report as write
-    from termlens.session import new_run_folder
-
     path = path or new_run_folder(spark, "report")
-    write(build_report(_selection(spark, folder).selected), path)
+    report.write_report(report.report_lines(_selection(spark, folder).selected), path)
     # The report is one small file, read as one split in file order.
     lines = spark.read.option("lineSep", "\n").text(path).withColumn("_at", F.monotonically_increasing_id())
     return lines.select(F.row_number().over(Window.orderBy("_at")).alias("line_no"), F.col("value").alias("line"))
@@ -371,12 +361,12 @@ def category_vocabulary_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """
     stop = core_stopwords(spark, folder)
     docs = spread(flt.labelled_documents(reviews(spark, folder), LABEL).select(LABEL, TEXT))
-    terms = F.when(flt.present(TEXT), tx.distinct_terms(F.col(TEXT), stop.inline)).otherwise(
+    term_set = F.when(flt.present(TEXT), tx.distinct_terms(F.col(TEXT), stop.inline)).otherwise(
         F.array().cast("array<string>")
     )
     # The term set is its own projection so that the tokenizer runs once per row.
     staged = docs.select(
-        F.col(LABEL).alias("category"), flt.present(TEXT).cast("int").alias("has_text"), terms.alias("terms")
+        F.col(LABEL).alias("category"), flt.present(TEXT).cast("int").alias("has_text"), term_set.alias("terms")
     )
     rows = staged.select(
         "category",
@@ -415,18 +405,14 @@ def top_document_frequency_terms(spark: SparkSession, folder: str, k: int = 100)
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every term over the lines of the plain text files (``text_lines``)."""
-    from termlens.operators.terms import word_counts
-
     lines = spread(read_table(spark, folder, "text_lines").select("line"))
-    return word_counts(lines, core_stopwords(spark, folder), "line")
+    return terms.word_counts(lines, core_stopwords(spark, folder), "line")
 
 
 def review_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every term over all review texts, whatever their category."""
-    from termlens.operators.terms import word_counts
-
     texts = spread(reviews(spark, folder).select(TEXT))
-    return word_counts(texts, core_stopwords(spark, folder), TEXT)
+    return terms.word_counts(texts, core_stopwords(spark, folder), TEXT)
 
 
 # ---------------------------------------------------------------- approximate counts and the classifier
@@ -434,23 +420,17 @@ def review_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_category_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: exact document count and a HyperLogLog estimate of its vocabulary size."""
-    from termlens.operators.approx import approx_vocabulary_sizes
-
-    return approx_vocabulary_sizes(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT)
+    return approx.approx_vocabulary_sizes(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT)
 
 
 def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Terms in at least 1% of labelled reviews, with estimated document counts."""
-    from termlens.operators.approx import approx_frequent_terms as frequent
-
-    return frequent(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT)
+    return approx.approx_frequent_terms(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT)
 
 
 def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Top 75 terms per category from term counts estimated on a document sample."""
-    from termlens.operators.approx import approx_select_terms
-
-    return approx_select_terms(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT, TOP_N)
+    return approx.approx_select_terms(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT, TOP_N)
 
 
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,14 +440,12 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     Bernoulli naive Bayes model is trained on the labelled reviews with text
     and applied to all reviews with text (labelled or not).
     """
-    from termlens.operators.classifier import dictionary_terms, predict_categories, train_category_classifier
-
     stop = core_stopwords(spark, folder)
     docs = reviews(spark, folder)
-    dictionary = dictionary_terms(_selection(spark, folder).selected)
-    model = train_category_classifier(docs, dictionary, stop, LABEL, TEXT)
+    dictionary = classifier.dictionary_terms(_selection(spark, folder).selected)
+    model = classifier.train_category_classifier(docs, dictionary, stop, LABEL, TEXT)
     keep = ("reviewerID", "asin", "unixReviewTime", LABEL)
-    return predict_categories(model, docs, stop, TEXT, keep)
+    return classifier.predict_categories(model, docs, stop, TEXT, keep)
 
 
 def category_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,6 +454,4 @@ def category_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     A fifth of the reviews (by a hash of the whole row) is held out; the
     dictionary and the model come from the rest.
     """
-    from termlens.plans.classification import held_out_accuracy
-
-    return held_out_accuracy(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT, TOP_N)
+    return classification.held_out_accuracy(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT, TOP_N)
