@@ -64,6 +64,7 @@ def test_helpfulness_labels_share_scores_with_opposite_directions(spark, sf001):
 
 
 def test_helpfulness_label_rule(spark):
+    # Made-up vote lists: majorities, ties, no votes and malformed lists.
     votes = [([3, 4],), ([2, 4],), ([0, 0],), ([],), (None,), ([5, 9],), ([5],)]
     df = spark.createDataFrame(votes, "helpful array<bigint>")
     got = [r[0] for r in df.select(reviews.helpfulness_label()).collect()]
