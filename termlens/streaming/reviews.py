@@ -109,6 +109,12 @@ def daily_counts_with_watermark(stream: DataFrame, output: str, checkpoint: str,
     schema = "review_day date, category string, n_c bigint"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        committed = _latest_version(spark, output)
+        if committed is not None and committed >= batch_id:
+            # A replay of a batch whose result was already committed: run it
+            # through (so its aggregation state is committed) and write nothing.
+            batch.write.format("noop").mode("overwrite").save()
+            return
         current = _latest(spark, output, schema)
         merged = current.join(batch, ["review_day", "category"], "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{output}/v{batch_id:09d}")
@@ -119,11 +125,15 @@ def daily_counts_with_watermark(stream: DataFrame, output: str, checkpoint: str,
     return _latest(spark, output, schema)
 
 
-def _latest(spark: SparkSession, output: str, schema: str) -> DataFrame:
+def _latest_version(spark: SparkSession, output: str) -> int | None:
     try:
-        version = spark.read.schema("version long").parquet(f"{output}/_commits").agg(F.max("version")).first()[0]
+        return spark.read.schema("version long").parquet(f"{output}/_commits").agg(F.max("version")).first()[0]
     except Exception:
-        version = None
+        return None
+
+
+def _latest(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    version = _latest_version(spark, output)
     if version is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{output}/v{version:09d}")

@@ -95,3 +95,43 @@ def test_watermark_drops_late_rows(spark, tmp_path):
     assert counts[(epoch + 121, "Music")] == 1
     # the review of day 90 arrives after the watermark reached day 113
     assert (epoch + 90, "Books") not in counts
+
+
+def _forget_last_commit(checkpoint):
+    """Drop the stream's record that its last batch finished, as after a crash
+    between the result commit and the stream's own commit: a restart replays it."""
+    last = max((p for p in (checkpoint / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    for p in (last, last.with_name(f".{last.name}.crc")):
+        if p.exists():
+            p.unlink()
+
+
+def test_selection_stream_survives_a_replayed_batch(spark, tmp_path):
+    land, ckpt = str(tmp_path / "in"), tmp_path / "c"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    _land(spark, land, BATCHES)
+    store = CountStore(spark, str(tmp_path / "store"))
+
+    def run():
+        stream = review_stream(spark, land, "*.parquet", 1, schema)
+        return normalise(maintain_selection(stream, [], store, str(tmp_path / "out"), str(ckpt)).collect())
+
+    first = run()
+    version = store.version()
+    _forget_last_commit(ckpt)
+    assert run() == first
+    assert store.version() == version
+
+
+def test_watermark_counts_survive_a_replayed_batch(spark, tmp_path):
+    land, out, ckpt = str(tmp_path / "in"), str(tmp_path / "o"), tmp_path / "c"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    _land(spark, land, BATCHES)
+
+    def run():
+        stream = review_stream(spark, land, "*.parquet", 1, schema)
+        return normalise(daily_counts_with_watermark(stream, out, str(ckpt), "7 days").collect())
+
+    first = run()
+    _forget_last_commit(ckpt)
+    assert run() == first
