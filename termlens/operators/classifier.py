@@ -6,21 +6,31 @@ occurs in its documents (document frequencies, the very counts the chi-square
 selection is built on) and predicts the most probable category. Training is a
 distributed aggregation; the model holds one weight per category and
 dictionary term, a size bounded by the selection.
+
+Training and prediction read the same small table: every document's
+dictionary terms, found in one tokenizing pass and written once, so the
+corpus is not tokenized once for training and again for prediction.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions import text as tx
-from termlens.operators.filters import documents_with_text
-from termlens.session import MAX_BROADCAST_ROWS, spread
+from termlens.operators.filters import present
+from termlens.session import MAX_BROADCAST_ROWS, new_run_folder, spread
 from termlens.sources.stopwords import Stopwords
 
+TERMS = "_terms"
+HAS_TEXT = "_has_text"
+
 
 def dictionary_terms(selected: DataFrame, max_terms: int = MAX_BROADCAST_ROWS) -> list[str]:
     """The merged dictionary as a sorted list (size checked: at most ``max_terms``)."""
@@ -30,36 +40,63 @@ def dictionary_terms(selected: DataFrame, max_terms: int = MAX_BROADCAST_ROWS) -
     return sorted(r["term"] for r in rows)
 
 
-def _with_terms(docs: DataFrame, stopwords, text: str) -> DataFrame:
-    return docs.withColumn("_terms", F.coalesce(tx.distinct_terms(F.col(text), Stopwords.of(stopwords).inline),
-                                                F.array().cast("array<string>")))
+def dictionary_term_sets(
+    docs: DataFrame, dictionary: Sequence[str], stopwords, text: str = "reviewText", keep: Sequence[str] = ()
+) -> DataFrame:
+    """``keep..., _has_text, _terms`` for every document whose text is not null, checkpointed.
 
+    ``_terms`` holds the document's distinct terms that are in the
+    dictionary (a hash-set lookup per term), so rows stay small whatever
+    the text length; ``_has_text`` is false for an empty text. The table is
+    written once as Parquet below the session's shared folder, and training
+    and prediction both read that copy.
+    """
+    words = set(dictionary)
+    terms = F.coalesce(tx.distinct_terms(F.col(text), Stopwords.of(stopwords).inline), F.array().cast("array<string>"))
+    found = F.filter(terms, lambda t: t.isin(sorted(words))) if words else F.array().cast("array<string>")
+    rows = spread(docs.where(F.col(text).isNotNull())).select(
+        *keep, present(text).alias(HAS_TEXT), found.alias(TERMS)
+    )
+    path = new_run_folder(docs.sparkSession, "dictionary-terms")
+    rows.write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
-def train_category_classifier(
-    docs: DataFrame, dictionary: list[str], stopwords, label: str = "category", text: str = "reviewText",
-    smoothing: float = 1.0,
-) -> PipelineModel:
-    """Fit the classifier on labelled documents with text."""
-    training = _with_terms(spread(documents_with_text(docs, label, text)), stopwords, text)
-    vectorizer = CountVectorizerModel.from_vocabulary(dictionary, inputCol="_terms", outputCol="_features", binary=True)
+
+def fit_classifier(term_sets: DataFrame, dictionary: Sequence[str], label: str = "category",
+                   smoothing: float = 1.0) -> PipelineModel:
+    """Fit the classifier on the labelled rows with text of a :func:`dictionary_term_sets` table."""
+    training = term_sets.where(present(label) & F.col(HAS_TEXT))
+    vectorizer = CountVectorizerModel.from_vocabulary(list(dictionary), inputCol=TERMS, outputCol="_features",
+                                                      binary=True)
     indexer = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc")
     bayes = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
                        probabilityCol="_probability", rawPredictionCol="_raw", modelType="bernoulli",
                        smoothing=smoothing)
-    model = Pipeline(stages=[vectorizer, indexer, bayes]).fit(training)
-    return model
+    return Pipeline(stages=[vectorizer, indexer, bayes]).fit(training)
 
 
-def predict_categories(model: PipelineModel, docs: DataFrame, stopwords, text: str = "reviewText",
-                       keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep..., predicted_category, confidence`` for every document with text."""
+def apply_classifier(model: PipelineModel, term_sets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep..., predicted_category, confidence`` for every row of a term-set table."""
     labels = model.stages[1].labels
     vectorizer, bayes = model.stages[0], model.stages[2]
-    present = spread(docs.where(F.col(text).isNotNull()))
-    scored = bayes.transform(vectorizer.transform(_with_terms(present, stopwords, text)))
+    scored = bayes.transform(vectorizer.transform(term_sets))
     to_label = IndexToString(inputCol="_prediction", outputCol="predicted_category", labels=labels)
-    from pyspark.ml.functions import vector_to_array
-
     return to_label.transform(scored).select(
         *keep, "predicted_category", F.array_max(vector_to_array("_probability")).alias("confidence")
     )
+
+
+def train_category_classifier(
+    docs: DataFrame, dictionary: list[str], stopwords, label: str = "category", text: str = "reviewText",
+    smoothing: float = 1.0,
+) -> PipelineModel:
+    """Fit the classifier on the labelled documents with text of ``docs``."""
+    return fit_classifier(dictionary_term_sets(docs, dictionary, stopwords, text, keep=(label,)), dictionary,
+                          label, smoothing)
+
+
+def predict_categories(model: PipelineModel, docs: DataFrame, stopwords, text: str = "reviewText",
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep..., predicted_category, confidence`` for every document with text."""
+    dictionary = model.stages[0].vocabulary
+    return apply_classifier(model, dictionary_term_sets(docs, dictionary, stopwords, text, keep), keep)

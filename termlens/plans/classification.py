@@ -14,8 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.classifier import dictionary_terms, predict_categories, train_category_classifier
-from termlens.operators.filters import documents_with_text
+from termlens.operators.classifier import (
+    HAS_TEXT,
+    apply_classifier,
+    dictionary_term_sets,
+    dictionary_terms,
+    fit_classifier,
+)
+from termlens.operators.filters import present
 from termlens.operators.selection import DEFAULT_TOP_N
 from termlens.plans.selection import select_terms
 from termlens.sources.stopwords import Stopwords
@@ -51,11 +57,14 @@ def held_out_accuracy(
     and a null accuracy.
     """
     stop = Stopwords.of(stopwords)
-    is_test = held_out(docs, test_share, seed)
-    train, test = docs.where(~is_test), docs.where(is_test)
+    flagged = docs.withColumn("_test", held_out(docs, test_share, seed))
+    train = flagged.where(~F.col("_test")).drop("_test")
     dictionary = dictionary_terms(select_terms(train, stop, label, text, top_n))
-    model = train_category_classifier(train, dictionary, stop, label, text)
-    scored = predict_categories(model, documents_with_text(test, label, text), stop, text, keep=(label,))
+    # One tokenizing pass gives the dictionary terms of both parts.
+    term_sets = dictionary_term_sets(flagged, dictionary, stop, text, keep=(label, "_test"))
+    model = fit_classifier(term_sets.where(~F.col("_test")), dictionary, label)
+    test = term_sets.where(F.col("_test") & present(label) & F.col(HAS_TEXT))
+    scored = apply_classifier(model, test, keep=(label,))
     actual = F.col(label).cast("string")
     hit = (F.col("predicted_category") == actual).cast("long")
     # Each test document counts once for its own category and once for the one predicted.

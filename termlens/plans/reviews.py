@@ -438,14 +438,15 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
     The dictionary is the union of the 75 selected terms per category; a
     Bernoulli naive Bayes model is trained on the labelled reviews with text
-    and applied to all reviews with text (labelled or not).
+    and applied to all reviews with text (labelled or not). One tokenizing
+    pass finds every review's dictionary terms for both.
     """
     stop = core_stopwords(spark, folder)
-    docs = reviews(spark, folder)
     dictionary = classifier.dictionary_terms(_selection(spark, folder).selected)
-    model = classifier.train_category_classifier(docs, dictionary, stop, LABEL, TEXT)
     keep = ("reviewerID", "asin", "unixReviewTime", LABEL)
-    return classifier.predict_categories(model, docs, stop, TEXT, keep)
+    term_sets = classifier.dictionary_term_sets(reviews(spark, folder), dictionary, stop, TEXT, keep)
+    model = classifier.fit_classifier(term_sets, dictionary, LABEL)
+    return classifier.apply_classifier(model, term_sets, keep)
 
 
 def category_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
