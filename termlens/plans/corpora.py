@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.plans.selection import select_terms
-from termlens.sources.stopwords import Stopwords, stopword_list
+from termlens.sources.stopwords import Stopwords, list_words
 from termlens.sources.tables import read_table
 
 STOPWORD_LIST = "multilingual"
@@ -20,7 +20,7 @@ TOP_N = 75
 
 
 def _stopwords(spark: SparkSession, folder: str) -> Stopwords:
-    return Stopwords.from_frame(stopword_list(read_table(spark, folder, "stopword_lists"), STOPWORD_LIST))
+    return Stopwords.from_frame(list_words(read_table(spark, folder, "stopword_lists"), STOPWORD_LIST))
 
 
 def _documents_by(spark: SparkSession, folder: str, label: str) -> DataFrame:

@@ -17,7 +17,7 @@ from termlens.plans.selection import select_terms
 from termlens.session import spread
 from termlens.sources.counts import load_category_counts, save_category_counts
 from termlens.sources.reviews import parse_review_lines, read_review_files
-from termlens.sources.stopwords import Stopwords, read_stopword_file
+from termlens.sources.stopwords import Stopwords, stopword_file_lines
 
 
 def category_count_job(spark: SparkSession, reviews_path: str, counts_path: str) -> DataFrame:
@@ -46,7 +46,7 @@ def chi_square_selection_job(
     its ranked ``terms: array<struct<term, chi2>>``.
     """
     records = read_review_files(spark, reviews_path)
-    stopwords = Stopwords.from_frame(read_stopword_file(spark, stopwords_path))
+    stopwords = Stopwords.from_frame(stopword_file_lines(spark, stopwords_path))
     counts = load_category_counts(spark, counts_path)
     selected = select_terms(records, stopwords, "category", "text", top_n, category_counts=counts)
     return top_term_lists(selected)
@@ -73,7 +73,7 @@ def term_selection_report(
     """
     category_count_job(spark, reviews_path, counts_path)
     records = read_review_files(spark, reviews_path)
-    stopwords = Stopwords.from_frame(read_stopword_file(spark, stopwords_path))
+    stopwords = Stopwords.from_frame(stopword_file_lines(spark, stopwords_path))
     counts = load_category_counts(spark, counts_path)
     selected = select_terms(records, stopwords, "category", "text", top_n, category_counts=counts)
     if selection_path is not None:
@@ -93,7 +93,7 @@ def word_count_job(
     counts are saved there as tab-separated ``word``/``count`` lines.
     """
     lines = spread(spark.read.text(text_path))
-    stopwords = Stopwords.from_frame(read_stopword_file(spark, stopwords_path)) if stopwords_path else ()
+    stopwords = Stopwords.from_frame(stopword_file_lines(spark, stopwords_path)) if stopwords_path else ()
     counts = word_counts(lines, stopwords, "value")
     if output_path is None:
         return counts

@@ -23,7 +23,7 @@ from termlens.plans.selection import chi_square_selection
 from termlens.plans.selection import select_terms as select
 from termlens.session import new_run_folder, shared_folder, spread
 from termlens.sources import counts as saved
-from termlens.sources.stopwords import Stopwords, stopword_list, stopword_sets
+from termlens.sources.stopwords import Stopwords, list_words, stopword_list, stopword_sets
 from termlens.sources.tables import read_table
 
 LABEL = "category"
@@ -37,7 +37,7 @@ def reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def core_stopwords(spark: SparkSession, folder: str, list_name: str = STOPWORD_LIST) -> Stopwords:
-    return Stopwords.from_frame(stopword_list(read_table(spark, folder, "stopword_lists"), list_name))
+    return Stopwords.from_frame(list_words(read_table(spark, folder, "stopword_lists"), list_name))
 
 
 def _selection(spark: SparkSession, folder: str):

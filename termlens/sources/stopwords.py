@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 MAX_INLINE_STOPWORDS = 200_000
 
 
+def stopword_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a UTF-8 stopword file (or folder of files) as ``word`` rows, repeats kept."""
+    return spark.read.text(path).select(F.col("value").alias("word"))
+
+
 def read_stopword_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 stopword file (or folder of files) into distinct ``word`` rows.
 
     Lines are kept exactly: no trimming, no case folding, duplicates once.
     """
-    return spark.read.text(path).select(F.col("value").alias("word")).distinct()
+    return stopword_file_lines(spark, path).distinct()
+
+
+def list_words(lists: DataFrame, list_name: str = "core") -> DataFrame:
+    """The non-null ``word`` rows of one named list of a ``(list_name, line_no, word)`` table, repeats kept."""
+    return lists.where(F.col("list_name") == F.lit(list_name)).select("word").where(F.col("word").isNotNull())
 
 
 def stopword_list(lists: DataFrame, list_name: str = "core") -> DataFrame:
@@ -26,12 +36,7 @@ def stopword_list(lists: DataFrame, list_name: str = "core") -> DataFrame:
     Words are compared as stored: ``'the'``, ``'The'`` and ``' the'`` are three
     words, and the empty line is a word of its own (it can match no term).
     """
-    return (
-        lists.where(F.col("list_name") == F.lit(list_name))
-        .select("word")
-        .where(F.col("word").isNotNull())
-        .distinct()
-    )
+    return list_words(lists, list_name).distinct()
 
 
 @dataclass(frozen=True)
@@ -64,7 +69,18 @@ class Stopwords:
 
     @classmethod
     def from_frame(cls, words: DataFrame, column: str = "word", max_inline: int = MAX_INLINE_STOPWORDS) -> "Stopwords":
-        distinct = words.select(F.col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
+        """Load the non-null words of ``column``; repeats are allowed in the input.
+
+        When the input holds at most ``max_inline`` rows they are collected
+        as they are (no shuffle) and de-duplicated here; otherwise the
+        distinct words are counted first, and a set still above the bound
+        stays a table.
+        """
+        values = words.select(F.col(column).alias("word")).where(F.col("word").isNotNull())
+        rows = values.limit(max_inline + 1).collect()
+        if len(rows) <= max_inline:
+            return cls(words=tuple(sorted({r["word"] for r in rows})))
+        distinct = values.distinct()
         rows = distinct.limit(max_inline + 1).collect()
         if len(rows) <= max_inline:
             return cls(words=tuple(sorted(r["word"] for r in rows)))
@@ -80,13 +96,17 @@ class Stopwords:
 def stopword_sets(lists: DataFrame, max_inline: int = MAX_INLINE_STOPWORDS) -> dict[str, Stopwords]:
     """Every named list of a ``(list_name, line_no, word)`` table as a :class:`Stopwords`.
 
-    The distinct ``(list_name, word)`` pairs of all lists are read in one
-    job when they number at most ``max_inline`` in total (a list whose
-    lines are all null is still named, with no words); otherwise each list
-    is loaded on its own and may stay a table.
+    The ``(list_name, word)`` rows of all lists are read in one job when
+    they number at most ``max_inline`` in total, counting repeats only if
+    the raw rows exceed the bound (a list whose lines are all null is still
+    named, with no words); otherwise each list is loaded on its own and may
+    stay a table.
     """
-    pairs = lists.where(F.col("list_name").isNotNull()).select("list_name", "word").distinct()
+    pairs = lists.where(F.col("list_name").isNotNull()).select("list_name", "word")
     rows = pairs.limit(max_inline + 1).collect()
+    if len(rows) > max_inline:
+        pairs = pairs.distinct()
+        rows = pairs.limit(max_inline + 1).collect()
     if len(rows) <= max_inline:
         words: dict[str, set[str]] = {}
         for r in rows:
@@ -95,4 +115,4 @@ def stopword_sets(lists: DataFrame, max_inline: int = MAX_INLINE_STOPWORDS) -> d
                 bucket.add(r["word"])
         return {name: Stopwords.of(words[name]) for name in sorted(words)}
     names = sorted(r["list_name"] for r in pairs.select("list_name").distinct().collect())
-    return {name: Stopwords.from_frame(stopword_list(lists, name), max_inline=max_inline) for name in names}
+    return {name: Stopwords.from_frame(list_words(lists, name), max_inline=max_inline) for name in names}

@@ -26,7 +26,7 @@ from termlens.operators.counts import category_doc_counts, term_category_counts
 from termlens.operators.terms import document_terms
 from termlens.plans.incremental import CountStore, rescore
 from termlens.session import new_run_folder
-from termlens.sources.stopwords import Stopwords, stopword_list
+from termlens.sources.stopwords import Stopwords, list_words
 from termlens.sources.tables import read_table
 
 LABEL = "category"
@@ -143,7 +143,7 @@ def _latest(spark: SparkSession, output: str, schema: str) -> DataFrame:
 
 
 def _core(spark: SparkSession, folder: str) -> Stopwords:
-    return Stopwords.from_frame(stopword_list(read_table(spark, folder, "stopword_lists"), "core"))
+    return Stopwords.from_frame(list_words(read_table(spark, folder, "stopword_lists"), "core"))
 
 
 def _reviews_stream(spark: SparkSession, folder: str) -> DataFrame:
