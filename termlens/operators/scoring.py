@@ -95,16 +95,28 @@ def contingency_table(marginals: DataFrame) -> DataFrame:
     )
 
 
+#: Largest corpus for which ``N * N_tc`` cannot overflow a 64-bit integer.
+EXACT_LONG_MAX_N = 3_000_000_000
+
+
 def chi_square(n: Column, n_tc: Column, n_t: Column, n_c: Column) -> Column:
     """Pearson chi-square of a 2x2 table given by its marginals, as a double.
 
-    ``AD - BC`` equals ``N*N_tc - N_t*N_c``, which is exact in 64-bit
-    integers up to three billion documents; the large products are taken in
-    double precision. The operation order is fixed so that results are
-    reproducible to the last bit.
+    ``AD - BC`` equals ``N*N_tc - N_t*N_c``. Below three billion documents it
+    is exact in 64-bit integers and the large products are taken in double
+    precision, in a fixed order so that results are reproducible to the last
+    bit. Larger corpora take ``AD - BC`` in 38-digit decimals (still exact)
+    and every product of marginals in doubles, so nothing overflows.
     """
-    delta = (n * n_tc - n_t * n_c).cast("double")
-    denominator = (n_t * (n - n_t)).cast("double") * (n_c * (n - n_c)).cast("double")
+    small = n < F.lit(EXACT_LONG_MAX_N)
+    wide = [c.cast("decimal(20,0)") for c in (n, n_tc, n_t, n_c)]
+    delta = F.when(small, (n * n_tc - n_t * n_c).cast("double")).otherwise(
+        (wide[0] * wide[1] - wide[2] * wide[3]).cast("double")
+    )
+    as_double = [c.cast("double") for c in (n, n_t, n_c)]
+    denominator = F.when(small, (n_t * (n - n_t)).cast("double") * (n_c * (n - n_c)).cast("double")).otherwise(
+        (as_double[1] * (n - n_t).cast("double")) * (as_double[2] * (n - n_c).cast("double"))
+    )
     return n.cast("double") * (delta * delta) / denominator
 
 

@@ -165,7 +165,9 @@ def _ranked_with_direction(marginals: DataFrame, top_n: int = TOP_N) -> DataFram
     scored = scoring.chi_square_scores(marginals, keep_marginals=True)
     ranked = top_terms(scored, top_n, keep=["n_tc", "n_t", "n_c", "n"])
     cells = add_cells(ranked)
-    over = (F.col("a") * F.col("d")) > (F.col("b") * F.col("c"))
+    # AD > BC, i.e. N*N_tc > N_t*N_c, compared exactly in 38-digit decimals.
+    wide = {c: F.col(c).cast("decimal(20,0)") for c in ("n", "n_tc", "n_t", "n_c")}
+    over = (wide["n"] * wide["n_tc"]) > (wide["n_t"] * wide["n_c"])
     return cells.select("category", "rank", "term", "chi2", "a", "b", "c", "d", over.alias("over_represented"))
 
 

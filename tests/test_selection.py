@@ -130,6 +130,22 @@ def test_large_counts_do_not_overflow(spark):
     assert got == pytest.approx(float(n), rel=1e-12)
 
 
+def test_corpora_beyond_three_billion_documents_score_exactly_enough(spark):
+    from fractions import Fraction
+
+    tables = [
+        (250_000_000_000, 40_000_000_000, 90_000_000_000, 60_000_000_000),
+        (250_000_000_000, 1, 2, 1),
+        (3_000_000_001, 1_000_000_000, 1_500_000_000, 2_000_000_000),
+        (10**15, 10**14, 3 * 10**14, 2 * 10**14),
+    ]
+    df = spark.createDataFrame(tables, "n long, n_tc long, n_t long, n_c long")
+    got = df.select(chi_square(F.col("n"), F.col("n_tc"), F.col("n_t"), F.col("n_c"))).collect()
+    for (n, a, nt, nc), (value,) in zip(tables, got):
+        exact = Fraction(n * (n * a - nt * nc) ** 2, nt * (n - nt) * nc * (n - nc))
+        assert value == pytest.approx(float(exact), rel=1e-12)
+
+
 def test_four_decimals_round_half_even_on_exact_value(spark):
     df = spark.createDataFrame([(0.03125,), (0.00015,), (1234567.03125,)], "x double")
     assert [r[0] for r in df.select(format_score(F.col("x"))).collect()] == ["0.0312", "0.0001", "1234567.0312"]
