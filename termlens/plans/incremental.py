@@ -128,14 +128,21 @@ def merge_reviews_by_day(store: CountStore, reviews: DataFrame, stopwords, days_
 
 
 def counts_with_category_totals(store: CountStore) -> DataFrame:
-    """The stored pair counts with their category's stored ``n_c``."""
-    categories, _ = small_side(store.categories())
-    return store.term_category().join(categories, "category", "inner").select("term", "category", "n_tc", "n_c")
+    """The stored pair counts with their category's stored ``n_c``, both of one version."""
+    version = store.version()
+    categories, _ = small_side(store.table("category", version))
+    pairs = store.table("term_category", version)
+    return pairs.join(categories, "category", "inner").select("term", "category", "n_tc", "n_c")
 
 
 def rescore(store: CountStore, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Top terms per category from stored counts alone: ``category, rank, term, chi2``."""
-    marginals = attach_marginals(store.term_category(), store.categories())
+    """Top terms per category from stored counts alone: ``category, rank, term, chi2``.
+
+    Both tables are read at the same committed version, so a merge that
+    commits meanwhile never mixes two versions into one scoring.
+    """
+    version = store.version()
+    marginals = attach_marginals(store.table("term_category", version), store.table("category", version))
     return top_terms(chi_square_scores(marginals), top_n)
 
 
