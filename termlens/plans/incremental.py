@@ -85,7 +85,7 @@ class CountStore:
         current = self.version()
         wanted = sorted(set(keys))
         # Only this merge's keys are looked up: the merged list grows with every batch.
-        merged_before = self.merged_keys().where(F.col("batch_key").isin(wanted)) if current else None
+        merged_before = self.table("merged", current).where(F.col("batch_key").isin(wanted)) if current else None
         done = {r["batch_key"] for r in merged_before.collect()} if merged_before is not None else set()
         todo = [k for k in wanted if k not in done]
         if not todo:
@@ -97,7 +97,7 @@ class CountStore:
         old_tc, old_c = self.table("term_category", current), self.table("category", current)
         new_tc = old_tc.unionByName(delta_tc).groupBy("term", "category").agg(F.sum("n_tc").cast("bigint").alias("n_tc"))
         new_c = old_c.unionByName(delta_c).groupBy("category").agg(F.sum("n_c").cast("bigint").alias("n_c"))
-        merged = self.merged_keys().unionByName(
+        merged = self.table("merged", current).unionByName(
             self.spark.createDataFrame([(k,) for k in todo], _SCHEMAS["merged"])
         )
         target = current + 1
