@@ -25,7 +25,7 @@ from termlens.operators.counts import category_doc_counts, term_category_counts
 from termlens.operators.scoring import attach_marginals, chi_square_scores
 from termlens.operators.selection import DEFAULT_TOP_N, top_terms
 from termlens.operators.terms import document_terms
-from termlens.session import new_run_folder, small_side, spread
+from termlens.session import is_missing_path, new_run_folder, small_side, spread
 from termlens.sources.stopwords import Stopwords
 from termlens.sources.tables import read_table
 
@@ -55,8 +55,12 @@ class CountStore:
         """The latest committed version (0 for an empty store)."""
         try:
             row = self.spark.read.schema("version int").parquet(f"{self.path}/_commits").agg(F.max("version")).first()
-        except Exception:
-            return 0
+        except Exception as error:
+            # Only a store that was never committed has no commit log; any
+            # other failure must not pass for an empty store.
+            if is_missing_path(error):
+                return 0
+            raise
         return int(row[0] or 0)
 
     def table(self, name: str, version: int | None = None) -> DataFrame:

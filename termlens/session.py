@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,3 +72,8 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataF
         local = df.sparkSession.createDataFrame(rows, df.schema)
         return F.broadcast(local), len(rows)
     return df, None
+
+
+def is_missing_path(error: Exception) -> bool:
+    """True when ``error`` says that a path to read does not exist (and nothing else)."""
+    return isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"

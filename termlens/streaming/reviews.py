@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from termlens.operators.counts import category_doc_counts, term_category_counts
 from termlens.operators.terms import document_terms
 from termlens.plans.incremental import CountStore, rescore
-from termlens.session import new_run_folder
+from termlens.session import is_missing_path, new_run_folder
 from termlens.sources.stopwords import Stopwords, list_words
 from termlens.sources.tables import read_table
 
@@ -128,8 +128,10 @@ def daily_counts_with_watermark(stream: DataFrame, output: str, checkpoint: str,
 def _latest_version(spark: SparkSession, output: str) -> int | None:
     try:
         return spark.read.schema("version long").parquet(f"{output}/_commits").agg(F.max("version")).first()[0]
-    except Exception:
-        return None
+    except Exception as error:
+        if is_missing_path(error):
+            return None
+        raise
 
 
 def _latest(spark: SparkSession, output: str, schema: str) -> DataFrame:
