@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -16,26 +15,17 @@ MAX_BROADCAST_ROWS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach, as the cluster names it.
+    """The folder every executor can reach, as the session's settings name it.
 
-    Jobs that persist state (stored counts, stream checkpoints) write below
-    it. It is the session's checkpoint directory, set with
-    ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
+    Jobs that persist state (stored counts, stream checkpoints, cut lineage)
+    write below it. It is ``spark.checkpoint.dir`` or what
+    ``SparkContext.setCheckpointDir`` was given, and the warehouse folder
+    where neither is set, which then also becomes the checkpoint folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no cluster to share with: a fresh
-        # local folder is as good as any, and it becomes the checkpoint folder.
-        folder = tempfile.mkdtemp(prefix="termlens-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shared"
         spark.sparkContext.setCheckpointDir(folder)
-        folder = spark.sparkContext.getCheckpointDir() or folder
-    if not folder:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call setCheckpointDir) "
-            "to a location all executors can read and write"
-        )
     return folder.rstrip("/")
 
 
@@ -44,6 +34,17 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once below the shared folder and return the written table.
+
+    Later steps read the table instead of computing it again, also after
+    executors are lost.
+    """
+    folder = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Make sure a text table is processed by all cores.
 
