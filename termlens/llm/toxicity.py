@@ -160,10 +160,15 @@ def _fit(features: np.ndarray, label: pa.Array, own: pa.ListArray, swapped: pa.L
     y = label.to_numpy().astype(float)
     n = len(y)
     sides = [(np.repeat(np.arange(n), np.diff(x.offsets.to_numpy())), x.flatten().to_numpy()) for x in (own, swapped)]
+    differs = np.array([not a.equals(b) for a, b in zip(own, swapped)], float)
+    # A bound on the curvature along each weight gives rare features long steps.
+    curve = np.full(len(features) + 1, 1e-5)
+    curve[-1] += 0.25 * np.mean(np.bincount(sides[0][0], minlength=n) + 1)
+    for (row, at), share in zip(sides, (0.25, 0.0)):
+        in_row = np.bincount(row, minlength=n) + 1
+        curve[:-1] += np.bincount(at, (share * in_row + 8 * fairness * differs * in_row)[row], len(features)) / n
     weights = moving = np.zeros(len(features) + 1)
-    most = max(1.0, max(np.bincount(row, minlength=n).max(initial=0) for row, _ in sides) + 1.0)
-    rate = 1 / (most * (0.25 + 8 * fairness * np.mean([not a.equals(b) for a, b in zip(own, swapped)])))
-    for step in range(1500):
+    for step in range(1000):
         score, other = (np.bincount(row, moving[at], n) for row, at in sides)
         error = (1 / (1 + np.exp(-(score + moving[-1]))) - y) / n
         gap = 2 * fairness * (score - other) / n
@@ -171,7 +176,7 @@ def _fit(features: np.ndarray, label: pa.Array, own: pa.ListArray, swapped: pa.L
         for (row, at), slope in zip(sides, (error + gap, -gap)):
             gradient[:-1] += np.bincount(at, slope[row], len(features))
         gradient[-1] = error.sum()
-        new = moving - rate * gradient
+        new = moving - gradient / curve
         moving, weights = new + step / (step + 3) * (new - weights), new
     return ToxicityModel(features, weights[:-1], float(weights[-1]))
 
