@@ -48,6 +48,7 @@ def alphabet(separators: bytes) -> Alphabet:
     return Alphabet(is_word, value)
 
 
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 #: Words between white space.
 SPACED = alphabet(b" \t\n\v\f\r")
 #: Runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -63,6 +64,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, value: np.ndarray | None = None) -> np.ndarray:
+    """64-bit hashes of the byte spans; ``value`` has the number that stands for each byte."""
+    up, down = _powers(1 << max(20, len(data).bit_length()))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_BYTES if value is None else value)[data] * up[: len(data)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 @dataclass
 class Block:
     """Consecutive rows ``first_row`` to ``first_row + n_rows`` of a column, and their words.
@@ -121,10 +130,7 @@ def words(column: pa.Array, letters: Alphabet) -> Iterator[Block]:
         after[:size] = inside[1:]
         after[np.maximum(offsets[1:] - 1, 0)] = False
         ends = np.flatnonzero(inside & ~after) + 1
-        up, down = _powers(1 << max(20, int(size).bit_length()))
-        total = np.zeros(size + 1, np.uint64)
-        np.cumsum(letters.value[data] * up[:size], out=total[1:])
-        hashes = mix((total[ends] - total[starts]) * down[starts])
+        hashes = hash_spans(data, starts, ends, letters.value)
         yield Block(first, len(offsets) - 1, data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
