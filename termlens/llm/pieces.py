@@ -81,19 +81,23 @@ def _double_array(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.
     for text in pieces:
         for k in range(len(text)):
             children.setdefault(text[:k], set()).add(text[k])
-    size = 512 + 4 * sum(map(len, children.values()))
+    size = 512 + 8 * sum(map(len, children.values()))
     base, check, piece = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
-    state, first_free = {b"": 0}, 1
+    state, first_free, first_wide = {b"": 0}, 1, 1
     for prefix in sorted(children, key=lambda p: (len(p), p)):
         codes = np.array(sorted(children[prefix]))
-        at = max(first_free - codes[0], 1)
-        while (check[at + codes] >= 0).any():
-            at += 1
+        # States with several followers look on from the last one's place; the gaps go to single ones.
+        start, at = max(first_free if len(codes) == 1 else first_wide, codes[0]), None
+        while at is None:
+            free = start + np.flatnonzero(check[start : start + 1024] < 0) - codes[0]
+            fits = (check[free[:, None] + codes] < 0).all(axis=1)
+            at, start = (free[fits.argmax()] if fits.any() else None), start + 1024
+        first_wide = first_wide if len(codes) == 1 else start - 1024
         base[state[prefix]] = at
         check[at + codes] = state[prefix]
         while check[first_free] >= 0:
             first_free += 1
-        for code in codes:
+        for code in codes.tolist():
             text = prefix + bytes([code])
             state[text] = at + code
             piece[at + code] = pieces.get(text, -1)
@@ -151,7 +155,7 @@ def _best_pieces(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray) -
     head = np.flatnonzero((data & 0xC0) != 0x80)
     width = np.diff(np.append(head, size))
     alone = np.zeros(size, np.int64)
-    np.maximum.at(alone, start, np.where(length == np.diff(np.append(np.flatnonzero((data & 0xC0) != 0x80), size))[np.searchsorted(head, start, "right") - 1], 1, 0))
+    alone[start[length == width[np.searchsorted(head, start, "right") - 1]]] = 1
     missing = alone[head] == 0
     start = np.concatenate([start, head[missing]])
     length = np.concatenate([length, width[missing]])
