@@ -83,7 +83,7 @@ def _double_array(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.
             children.setdefault(text[:k], set()).add(text[k])
     size = 512 + 8 * sum(map(len, children.values()))
     base, check, piece = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
-    state, first_free, first_wide = {b"": 0}, 1, 1
+    state, first_free, first_wide = {b"": 0}, 256, 256
     for prefix in sorted(children, key=lambda p: (len(p), p)):
         codes = np.array(sorted(children[prefix]))
         # States with several followers look on from the last one's place; the gaps go to single ones.
