@@ -98,9 +98,11 @@ def word_count_job(
     if output_path is None:
         return counts
     # Words never hold tabs, commas or quotes (all are delimiters), so the
-    # saved lines read back unchanged.
-    counts.write.mode("overwrite").option("sep", "\t").csv(output_path)
-    return spark.read.schema("word string, count bigint").option("sep", "\t").csv(output_path)
+    # saved lines read back unchanged; control characters at their ends stay
+    # only where the CSV format doesn't trim them as white space.
+    form = {"sep": "\t", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    counts.write.mode("overwrite").options(**form).csv(output_path)
+    return spark.read.schema("word string, count bigint").options(**form).csv(output_path)
 
 
 def parse_review_table(lines: DataFrame) -> DataFrame:

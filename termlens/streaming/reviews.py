@@ -88,6 +88,11 @@ def maintain_selection(stream: DataFrame, stopwords, store: CountStore, output:
     return stream.sparkSession.read.parquet(output)
 
 
+def _utc_day(time):
+    """UTC day of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_timestamp(time) / 86400).cast("int"))
+
+
 def daily_counts_with_watermark(stream: DataFrame, output: str, checkpoint: str, delay: str = "7 days",
                                 label: str = LABEL, day_seconds: str = "unixReviewTime") -> DataFrame:
     """Documents per review day and category; rows later than the watermark are dropped.
@@ -104,7 +109,7 @@ def daily_counts_with_watermark(stream: DataFrame, output: str, checkpoint: str,
         events.withWatermark("review_ts", delay)
         .groupBy(F.window("review_ts", "1 day"), "category")
         .agg(F.count(F.lit(1)).alias("n_c"))
-        .select(F.to_date(F.col("window.start")).alias("review_day"), "category", "n_c")
+        .select(_utc_day(F.col("window.start")).alias("review_day"), "category", "n_c")
     )
     schema = "review_day date, category string, n_c bigint"
 

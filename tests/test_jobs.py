@@ -86,6 +86,12 @@ def test_word_count_job(spark, tmp_path):
     assert {r.word: r["count"] for r in jobs.word_count_job(spark, str(tmp_path / "texts")).collect()}["the"] == 3
 
 
+def test_saved_words_keep_control_characters(spark, tmp_path):
+    _write(str(tmp_path / "texts" / "a.txt"), ["\x01ab ab ab\x02"])
+    got = jobs.word_count_job(spark, str(tmp_path / "texts"), None, str(tmp_path / "wc")).collect()
+    assert sorted((r.word, r["count"]) for r in got) == [("\x01ab", 1), ("ab", 1), ("ab\x02", 1)]
+
+
 def test_bom_at_file_start_is_skipped(spark, tmp_path):
     # Made-up shard whose first line carries a byte-order mark.
     folder = tmp_path / "bom"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from termlens.operators.counts import category_doc_counts
 from termlens.plans.incremental import CountStore
 from termlens.plans.selection import select_terms
@@ -81,7 +83,15 @@ def test_selection_stream_equals_batch_selection(spark, tmp_path):
     assert normalise(got.collect()) == normalise(select_terms(_all(spark, BATCHES), []).collect())
 
 
-def test_watermark_drops_late_rows(spark, tmp_path):
+@pytest.fixture(params=["UTC", "America/Los_Angeles"])
+def time_zone(spark, request):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_watermark_drops_late_rows(spark, tmp_path, time_zone):
     land = str(tmp_path / "in")
     schema = spark.createDataFrame([], SCHEMA).schema
     _land(spark, land, BATCHES)
