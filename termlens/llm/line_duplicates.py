@@ -1,25 +1,25 @@
 """Repeated passages deleted from later documents by pairwise line alignment.
 
-Documents that share a line are candidates. A later document is aligned with
-the first document that has the line, and only if the repeated lines around it
-are long enough to be a passage, so short boilerplate brings no pairs and a
-line in a million documents brings a million, not a million squared. Patience
+From each line on, the fewest lines that are long enough to be a passage have a
+common hash. Documents that share such a hash are candidates, and a later one is
+aligned with the first that has it: short boilerplate brings no pairs, and a
+passage in a million documents brings a million, not a million squared. Patience
 alignment then finds the common blocks of each pair, and long enough blocks go
-from the later document. The first document that has a line never loses it.
+from the later document. The first document that has a passage never loses it.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.llm.words import SPACED, alphabet, words
+from termlens.llm.words import SPACED, alphabet, hash_runs, words
 from termlens.session import saved
 from termlens.sources.tables import read_table
 
@@ -55,21 +55,22 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 begun = np.append(0, np.cumsum(inside[1:] & ~inside[:-1]))
                 breaks = np.append(0, np.cumsum(block.data == 10))
                 number = breaks[block.starts] - np.repeat(breaks[block.offsets[:-1]], block.counts)
-                lines = pa.StructArray.from_arrays(
-                    [block.hashes.view(np.int64), number.astype(np.int32), (begun[block.ends] - begun[block.starts]).astype(np.int32)], ["line", "at", "n"]
-                )
+                sizes = begun[block.ends] - begun[block.starts]
+                lines = pa.StructArray.from_arrays([block.hashes.view(np.int64), number.astype(np.int32), sizes.astype(np.int32)], ["line", "at", "n"])
                 lists = pa.ListArray.from_arrays(block.bounds.astype(np.int32), lines)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first_row, block.n_rows), lists], ["id", "lines"])
-
-    lined = saved(texts.mapInArrow(read, f"id {kind}, lines array<struct<line: long, at: int, n: int>>"), "lines")
-    places = lined.select("id", F.posexplode("lines").alias("place", "l")).select("id", "place", "l.line", "l.n")
-    shared = places.groupBy("line").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    repeated = places.join(shared.select("line", "first_id"), "line")
-    # Runs of repeated lines: only within a long enough run can a passage lie.
-    in_doc = Window.partitionBy("id").orderBy("place")
-    runs = repeated.withColumn("run", F.col("place") - F.row_number().over(in_doc))
-    runs = runs.withColumn("run_words", F.sum("n").over(Window.partitionBy("id", "run")))
-    pairs = runs.where(f"run_words >= {int(min_words)} AND first_id < id").select("id", "first_id").distinct()
+                # Each line's shortest run of lines with enough words, unless the text ends before.
+                read_words = np.append(0, np.cumsum(sizes))
+                start = np.arange(len(sizes))
+                end = np.maximum(np.searchsorted(read_words, read_words[:-1] + min_words), start + 1)
+                start = start[end <= np.repeat(block.bounds[1:], block.counts)]
+                runs = hash_runs(block.hashes, start, end[start]).view(np.int64)
+                runs = pa.ListArray.from_arrays(np.searchsorted(start, block.bounds).astype(np.int32), runs)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first_row, block.n_rows), lists, runs], ["id", "lines", "runs"])
+
+    lined = saved(texts.mapInArrow(read, f"id {kind}, lines array<struct<line: long, at: int, n: int>>, runs array<long>"), "lines")
+    runs = lined.select("id", F.explode(F.array_distinct("runs")).alias("run"))
+    shared = runs.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    pairs = runs.join(shared.select("run", "first_id"), "run").where("first_id < id").select("id", "first_id").distinct()
 
     lines = lined.select("id", F.col("lines.line").alias("line"), F.col("lines.at").alias("at"), F.col("lines.n").alias("n"))
     earlier = lines.select(F.col("id").alias("first_id"), F.col("line").alias("first_line"))
@@ -97,23 +98,39 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def common_lines(later: list[int], first: list[int], sizes: list[int], min_words: int) -> list[int]:
-    """Positions in ``later`` of the lines of aligned blocks with at least ``min_words`` words."""
-    partner = aligned_lines(later, first)
-    out: list[int] = []
-    block: list[int] = []
-    for i in [*sorted(partner), None]:
-        if block and (i is None or i != block[-1] + 1 or partner[i] != partner[block[-1]] + 1):
-            if sum(sizes[k] for k in block) >= min_words:
-                out += block
-            block = []
-        block.append(i)
-    return out
+    """Positions in ``later`` of the lines of aligned blocks with at least ``min_words`` words.
 
-
-def aligned_lines(a: list[int], b: list[int]) -> dict[int, int]:
+    What is left is aligned again until no such block is found, for passages
+    that stand several times in ``later`` or in another order.
+    """
+    out: list[int] = []
+    rest: list[int | None] = list(later)
+    places = list(range(len(later)))
+    while True:
+        partner = aligned_lines(rest, first)
+        gone: list[int] = []
+        block: list[int] = []
+        for i in [*sorted(partner), None]:
+            if block and (i is None or i != block[-1] + 1 or partner[i] != partner[block[-1]] + 1):
+                if sum(sizes[places[k]] for k in block) >= min_words:
+                    gone += block
+                block = []
+            block.append(i)
+        if not gone:
+            return sorted(out)
+        out += [places[k] for k in gone]
+        # One mark stands for a deleted block, so that its neighbours don't become one.
+        for k in gone:
+            rest[k] = None
+        left = [k for k, line in enumerate(rest) if line is not None or k and rest[k - 1] is not None]
+        rest, places = [rest[k] for k in left], [places[k] for k in left]
+
+
+def aligned_lines(a: list[int | None], b: list[int]) -> dict[int, int]:
     """Patience alignment: positions in ``a`` with their partners in ``b``, both rising.
 
-    Lines that stand once in each text are the anchors; the longest rising
+    Lines that stand once in each text are the anchors, and where there are
+    none, equal lines in the order in which they stand. The longest rising
     chain of them holds, grows over equal neighbours, and the gaps between
     are aligned in the same way.
     """
@@ -129,9 +146,10 @@ def aligned_lines(a: list[int], b: list[int]) -> dict[int, int]:
             found[a1] = b1
         if a0 == a1 or b0 == b1:
             continue
-        once_a, once_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-        place = {x: j for j, x in enumerate(b[b0:b1], b0) if once_b[x] == 1}
-        anchors = _rising([(i, place[x]) for i, x in enumerate(a[a0:a1], a0) if once_a[x] == 1 and x in place])
+        in_a, in_b = _places(a, a0, a1), _places(b, b0, b1)
+        common = [(in_a[x], in_b[x]) for x in in_a.keys() & in_b.keys()]
+        once = [(i[0], j[0]) for i, j in common if len(i) == len(j) == 1]
+        anchors = _rising(sorted(once or [pair for i, j in common for pair in zip(i, j)]))
         if not anchors:
             continue
         for (i, j), (k, m) in zip([(a0 - 1, b0 - 1), *anchors], [*anchors, (a1, b1)]):
@@ -140,6 +158,14 @@ def aligned_lines(a: list[int], b: list[int]) -> dict[int, int]:
     return found
 
 
+def _places(lines: list[int | None], start: int, end: int) -> dict[int | None, list[int]]:
+    """Where each line stands between ``start`` and ``end``."""
+    out = defaultdict(list)
+    for i in range(start, end):
+        out[lines[i]].append(i)
+    return out
+
+
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest chain with rising second parts; first parts rise already."""
     ends: list[int] = []

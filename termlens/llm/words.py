@@ -64,12 +64,17 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the runs ``values[start:end]``; equal runs have equal hashes wherever they stand."""
+    up, down = _powers(1 << max(20, len(values).bit_length()))
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[: len(values)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, value: np.ndarray | None = None) -> np.ndarray:
     """64-bit hashes of the byte spans; ``value`` has the number that stands for each byte."""
-    up, down = _powers(1 << max(20, len(data).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_BYTES if value is None else value)[data] * up[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    return hash_runs((_BYTES if value is None else value)[data], starts, ends)
 
 
 @dataclass
