@@ -29,7 +29,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with passages of 50 words or more left only in the first document that has them.
+    """All documents, with passages of 25 words or more left only in the first document that has them.
 
     A document that loses all its lines stays with an empty text; ``n_chars`` follows the text.
     """
