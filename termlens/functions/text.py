@@ -18,6 +18,7 @@ Terms are produced in four steps:
 from __future__ import annotations
 
 import functools
+import unicodedata
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -78,6 +79,12 @@ def fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return "".join(single_from), "".join(single_to), tuple(multi)
 
 
+@functools.lru_cache(maxsize=1)
+def _high_digits() -> str:
+    """Decimal digits beyond U+FFFF. The JVM's tables may be older and lack some of them."""
+    return "".join(c for c in map(chr, range(0x10000, 0x110000)) if unicodedata.category(c) == "Nd")
+
+
 def _rare_multi() -> tuple[tuple[str, str], ...]:
     # 'ß' is common in German text and always replaced; the rest are rare.
     return tuple((src, dst) for src, dst in fold_tables()[2] if src != "ß")
@@ -94,7 +101,13 @@ def casefold(text: Column) -> Column:
     goes through the ``replace`` chain for those characters first. Null
     stays null.
     """
+    return _fold(text)
+
+
+def _fold(text: Column, digits: str = "") -> Column:
+    """Case folding that also writes each of ``digits`` as 0, in the same pass."""
     single_from, single_to, _ = fold_tables()
+    single_from, single_to = single_from + digits, single_to + "0" * len(digits)
     rare = _rare_multi()
     low = F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
     quick = F.translate(low, single_from + "".join(src for src, _ in rare), single_to)
@@ -111,7 +124,8 @@ def split_tokens(folded: Column) -> Column:
     Empty pieces, which a leading or trailing delimiter run leaves, are
     removed; order and repeats are kept. A null string gives null.
     """
-    return F.filter(F.split(folded, DELIMITER_PATTERN), lambda t: t != F.lit(""))
+    digits = _high_digits()
+    return F.filter(F.split(F.translate(folded, digits, "0" * len(digits)), DELIMITER_PATTERN), lambda t: t != F.lit(""))
 
 
 def drop_short_tokens(tokens: Column) -> Column:
@@ -138,7 +152,7 @@ def tokenize(text: Column, stopwords: Sequence[str] | None = None) -> Column:
     kept; a null text gives null.
     """
     words = _clean_words(stopwords)
-    pieces = F.split(casefold(text), DELIMITER_PATTERN)
+    pieces = F.split(_fold(text, _high_digits()), DELIMITER_PATTERN)
     if words:
         return F.filter(pieces, lambda t: (F.length(t) > 1) & ~t.isin(words))
     return F.filter(pieces, lambda t: F.length(t) > 1)

@@ -1,15 +1,13 @@
 """Approximate counts for corpora too large to count exactly.
 
-Tokenizing is the expensive part of every count here, so the savings come
-from tokenizing less:
+Every document is read; what is saved is the shuffle of a whole vocabulary:
 
 * vocabulary sizes use HyperLogLog++ sketches (``approx_count_distinct``),
   merged per category from one sketch per task;
-* frequent terms and approximate top terms tokenize a Bernoulli sample of the
-  documents whose rate is derived from the accuracy wanted, so small corpora
-  are counted exactly and large ones read a fixed expected number of
-  documents. Corpus and category sizes are always exact: they need only the
-  label column.
+* top terms are found among the most frequent terms of each category, which a
+  frequent-items sketch of bounded size tracks (``approx_top_k``);
+* frequent terms are counted with partial sums in every task. Their counts are
+  exact: no sketch of bounded size can promise a relative error for long texts.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.counts import category_doc_counts, corpus_summary, term_category_counts
+from termlens.operators.counts import category_doc_counts, corpus_summary
 from termlens.operators.filters import drop_degenerate_pairs
 from termlens.operators.scoring import category_marginals, chi_square, term_totals
 from termlens.operators.selection import DEFAULT_TOP_N, top_terms
@@ -43,42 +41,14 @@ def approx_vocabulary_sizes(
     )
 
 
-def sample_rate(n: int, floor_share: float, relative_error: float, z: float = 4.0) -> float:
-    """Bernoulli rate so that a term in ``floor_share`` of ``n`` documents is counted to
-    ``relative_error`` within ``z`` standard deviations (1.0 when the corpus is small)."""
-    if n <= 0:
-        return 1.0
-    needed = (z / relative_error) ** 2 / floor_share
-    return min(1.0, needed / n)
-
-
 def approx_frequent_terms(
-    docs: DataFrame,
-    stopwords,
-    label: str = "category",
-    text: str = "reviewText",
-    min_share: float = 0.01,
-    floor_share: float = 0.005,
-    relative_error: float = 0.02,
-    seed: int = 17,
+    docs: DataFrame, stopwords, label: str = "category", text: str = "reviewText", min_share: float = 0.01
 ) -> DataFrame:
-    """Terms in at least ``min_share`` of labelled documents: ``(term, approx_n_t)``.
-
-    Document frequencies are estimated from a Bernoulli sample (rate from
-    :func:`sample_rate`) and scaled back. A term is reported when its
-    estimate reaches the midpoint between ``floor_share`` and ``min_share``
-    of ``n``, so every term above ``min_share`` appears and none below
-    ``floor_share`` does, with the chosen confidence.
-    """
+    """Terms in at least ``min_share`` of labelled documents: ``(term, approx_n_t)``."""
     n = corpus_summary(category_doc_counts(docs, label)).first()["n"]
-    rate = sample_rate(n, floor_share, relative_error)
-    sample = docs.select(label, text)
-    if rate < 1.0:
-        sample = sample.sample(withReplacement=False, fraction=rate, seed=seed)
-    postings = document_terms(spread(sample), Stopwords.of(stopwords), label, text)
-    estimates = postings.groupBy("term").agg((F.count(F.lit(1)) / F.lit(rate)).alias("approx_n_t"))
-    cut = (min_share + floor_share) / 2 * n
-    return estimates.where(F.col("approx_n_t") >= F.lit(cut)).select("term", "approx_n_t")
+    postings = document_terms(spread(docs.select(label, text)), Stopwords.of(stopwords), label, text)
+    counts = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
+    return counts.where(F.col("n_t") >= F.lit(min_share * n)).select("term", F.col("n_t").cast("double").alias("approx_n_t"))
 
 
 def approx_select_terms(
@@ -87,35 +57,22 @@ def approx_select_terms(
     label: str = "category",
     text: str = "reviewText",
     top_n: int = DEFAULT_TOP_N,
-    target_documents: int = 2_000_000,
-    seed: int = 17,
+    tracked_terms: int = 100_000,
 ) -> DataFrame:
-    """Top terms per category from term counts estimated on a document sample.
+    """Top terms per category from sketched term counts: ``(category, rank, term, chi2)``.
 
-    ``N`` and ``N_c`` are exact. ``N_tc`` (and so ``N_t``) are counted on a
-    Bernoulli sample of about ``target_documents`` labelled documents and
-    scaled by the inverse rate; a corpus no larger than that is counted in
-    full and gives exactly the exact selection. Columns
-    ``category, rank, term, chi2``.
+    ``N`` and ``N_c`` are exact. Each category's sketch tracks up to
+    ``tracked_terms`` frequent terms over all its documents, so a category
+    with fewer distinct terms than about three quarters of that is counted
+    exactly; beyond it rare terms drop out and counts are estimates, never
+    above ``N_c``.
     """
     counts = category_doc_counts(docs, label)
-    n = corpus_summary(counts).first()["n"]
-    rate = 1.0 if n <= target_documents else target_documents / n
-    sample = docs.select(label, text)
-    if rate < 1.0:
-        sample = sample.sample(withReplacement=False, fraction=rate, seed=seed)
-    tc = term_category_counts(document_terms(spread(sample), Stopwords.of(stopwords), label, text))
-    if rate < 1.0:
-        tc = tc.withColumn("n_tc", F.col("n_tc") / F.lit(rate))
+    postings = document_terms(spread(docs.select(label, text)), Stopwords.of(stopwords), label, text)
+    sketched = postings.groupBy("category").agg(F.expr(f"approx_top_k(term, {int(tracked_terms)}, {int(tracked_terms)})").alias("top"))
+    tc = sketched.select("category", F.inline("top").alias("term", "found")).join(counts, "category")
+    tc = tc.select("term", "category", F.least("found", "n_c").alias("n_tc"))
     marginals, categories = category_marginals(counts)
     pairs = term_totals(tc, categories=categories).join(marginals, "category")
-    if rate >= 1.0:
-        chi2 = chi_square(F.col("n"), F.col("n_tc"), F.col("n_t"), F.col("n_c"))
-    else:
-        # scaled counts are fractional: the whole statistic is taken in doubles
-        n_, ntc, nt, nc = (F.col(c).cast("double") for c in ("n", "n_tc", "n_t", "n_c"))
-        delta = n_ * ntc - nt * nc
-        chi2 = n_ * (delta * delta) / ((nt * (n_ - nt)) * (nc * (n_ - nc)))
-    scored = drop_degenerate_pairs(pairs).select("category", "term", chi2.alias("chi2"))
-    return top_terms(scored, top_n)
-
+    chi2 = chi_square(F.col("n"), F.col("n_tc"), F.col("n_t"), F.col("n_c"))
+    return top_terms(drop_degenerate_pairs(pairs).select("category", "term", chi2.alias("chi2")), top_n)

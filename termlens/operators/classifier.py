@@ -99,4 +99,4 @@ def predict_categories(model: PipelineModel, docs: DataFrame, stopwords, text: s
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep..., predicted_category, confidence`` for every document with text."""
     dictionary = model.stages[0].vocabulary
-    return apply_classifier(model, dictionary_term_sets(docs, dictionary, stopwords, text, keep), keep)
+    return apply_classifier(model, dictionary_term_sets(docs, dictionary, stopwords, text, keep).where(HAS_TEXT), keep)

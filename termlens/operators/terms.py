@@ -13,13 +13,9 @@ from termlens.sources.stopwords import Stopwords
 
 
 def with_tokens(docs: DataFrame, text: str, stopwords, out: str = "tokens") -> DataFrame:
-    """Add the ordered term list of ``text`` as column ``out``.
-
-    Stopword sets held as a table (too large to inline) are not applied here;
-    use :func:`document_terms` or :func:`word_occurrences`, which join them.
-    """
+    """Add the ordered term list of ``text`` as column ``out``."""
     stop = Stopwords.of(stopwords)
-    return docs.withColumn(out, tx.tokenize(F.col(text), stop.inline))
+    return stop.remove_from_lists(docs.withColumn(out, tx.tokenize(F.col(text), stop.inline)), out)
 
 
 def document_terms(

@@ -89,13 +89,12 @@ def drop_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each distinct text without short tokens and stopwords."""
     stop = core_stopwords(spark, folder)
     pieces = tx.drop_short_tokens(tx.split_tokens(tx.casefold(F.col(TEXT))))
-    return _distinct_texts(spark, folder).select(TEXT, tx.drop_stopwords(pieces, stop.inline).alias("tokens"))
+    return stop.remove_from_lists(_distinct_texts(spark, folder).select(TEXT, tx.drop_stopwords(pieces, stop.inline).alias("tokens")), "tokens")
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered term list of each distinct review text."""
-    stop = core_stopwords(spark, folder)
-    return _distinct_texts(spark, folder).select(TEXT, tx.tokenize(F.col(TEXT), stop.inline).alias("tokens"))
+    return terms.with_tokens(_distinct_texts(spark, folder), TEXT, core_stopwords(spark, folder))
 
 
 # ---------------------------------------------------------------- counts and scores
@@ -370,6 +369,7 @@ def category_vocabulary_sizes(spark: SparkSession, folder: str) -> DataFrame:
     staged = docs.select(
         F.col(LABEL).alias("category"), flt.present(TEXT).cast("int").alias("has_text"), term_set.alias("terms")
     )
+    staged = stop.remove_from_lists(staged, "terms")
     rows = staged.select(
         "category",
         "has_text",
@@ -426,12 +426,12 @@ def approx_category_vocabulary_size(spark: SparkSession, folder: str) -> DataFra
 
 
 def approx_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Terms in at least 1% of labelled reviews, with estimated document counts."""
+    """Terms in at least 1% of labelled reviews, with their document counts."""
     return approx.approx_frequent_terms(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT)
 
 
 def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 75 terms per category from term counts estimated on a document sample."""
+    """Top 75 terms per category from a frequent-terms sketch of each category."""
     return approx.approx_select_terms(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT, TOP_N)
 
 
@@ -448,7 +448,7 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     keep = ("reviewerID", "asin", "unixReviewTime", LABEL)
     term_sets = classifier.dictionary_term_sets(reviews(spark, folder), dictionary, stop, TEXT, keep)
     model = classifier.fit_classifier(term_sets, dictionary, LABEL)
-    return classifier.apply_classifier(model, term_sets, keep)
+    return classifier.apply_classifier(model, term_sets.where(classifier.HAS_TEXT), keep)
 
 
 def category_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termlens.session import saved
+
 #: Most distinct stopwords kept as an in-expression hash set. Real lists hold
 #: hundreds of words; a larger list is applied with a join instead.
-MAX_INLINE_STOPWORDS = 200_000
+MAX_INLINE_STOPWORDS = 5_000
 
 
 def stopword_file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -68,14 +70,16 @@ class Stopwords:
         return cls(words=tuple(sorted({w for w in words if w is not None})))
 
     @classmethod
-    def from_frame(cls, words: DataFrame, column: str = "word", max_inline: int = MAX_INLINE_STOPWORDS) -> "Stopwords":
+    def from_frame(cls, words: DataFrame, column: str = "word", max_inline: int | None = None) -> "Stopwords":
         """Load the non-null words of ``column``; repeats are allowed in the input.
 
-        When the input holds at most ``max_inline`` rows they are collected
+        When the input holds at most ``max_inline`` rows (by default
+        ``MAX_INLINE_STOPWORDS``) they are collected
         as they are (no shuffle) and de-duplicated here; otherwise the
         distinct words are counted first, and a set still above the bound
         stays a table.
         """
+        max_inline = MAX_INLINE_STOPWORDS if max_inline is None else max_inline
         values = words.select(F.col(column).alias("word")).where(F.col("word").isNotNull())
         rows = values.limit(max_inline + 1).collect()
         if len(rows) <= max_inline:
@@ -92,6 +96,21 @@ class Stopwords:
             return terms
         return terms.join(self.frame.withColumnRenamed("word", column), column, "left_anti")
 
+    def remove_from_lists(self, docs: DataFrame, column: str) -> DataFrame:
+        """Drop stopwords from the word lists in ``column`` when the set is held as a table.
+
+        The lists are written once, so that the row numbers hold; only the
+        stopwords found in each list are shuffled back to it.
+        """
+        if self.frame is None:
+            return docs
+        rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "word-lists")
+        words = rows.select("_row", F.explode(F.array_distinct(column)).alias("word"))
+        found = words.join(self.frame, "word", "left_semi").groupBy("_row").agg(F.collect_list("word").alias("_found"))
+        kept = F.filter(column, lambda word: ~F.array_contains("_found", word))
+        joined = rows.join(found, "_row", "left")
+        return joined.withColumn(column, F.when(F.col("_found").isNull(), F.col(column)).otherwise(kept)).drop("_row", "_found")
+
 
 def stopword_sets(lists: DataFrame, max_inline: int = MAX_INLINE_STOPWORDS) -> dict[str, Stopwords]:
     """Every named list of a ``(list_name, line_no, word)`` table as a :class:`Stopwords`.

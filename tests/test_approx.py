@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
-from termlens.operators.approx import approx_frequent_terms, approx_select_terms, approx_vocabulary_sizes, sample_rate
+from termlens.operators.approx import approx_frequent_terms, approx_select_terms, approx_vocabulary_sizes
 from termlens.operators.classifier import predict_categories, train_category_classifier
 from termlens.operators.counts import term_doc_counts, term_category_counts
 from termlens.operators.terms import document_terms
@@ -40,25 +39,29 @@ def test_frequent_terms_bounds(spark, sf001):
     assert all(abs(got[t] - exact[t]) <= 0.02 * exact[t] for t in got)
 
 
-def test_sample_rate_shrinks_with_corpus():
-    assert sample_rate(3000, 0.005, 0.02) == 1.0
-    assert sample_rate(142_800_000, 0.005, 0.02) == pytest.approx(0.056, rel=0.01)
-
-
 def test_approx_top_terms_is_exact_on_small_corpora(spark, sf001):
     docs = reviews.reviews(spark, sf001)
     stop = reviews.core_stopwords(spark, sf001)
     assert normalise(approx_select_terms(docs, stop).collect()) == normalise(select_terms(docs, stop).collect())
 
 
-def test_approx_top_terms_on_a_sample_finds_the_strong_terms(spark, sf001):
+def test_approx_top_terms_with_a_small_sketch_finds_the_strong_terms(spark, sf001):
     docs = reviews.reviews(spark, sf001).unionAll(reviews.reviews(spark, sf001))
     stop = reviews.core_stopwords(spark, sf001)
     exact = {(r.category, r.term) for r in select_terms(docs, stop, top_n=10).collect()}
-    approx = {(r.category, r.term) for r in approx_select_terms(docs, stop, top_n=75, target_documents=4000).collect()}
+    approx = {(r.category, r.term) for r in approx_select_terms(docs, stop, top_n=75, tracked_terms=1024).collect()}
     assert len(exact & approx) >= 0.7 * len(exact)
 
 
+def test_word_of_every_document_has_no_score(spark):
+    # Made-up texts with far more distinct words than the sketch tracks.
+    text = F.concat(F.lit("everywhere "), F.expr("if(id % 2 = 0, 'even', 'odd')"), F.expr("concat(' w', translate(id, '0123456789', 'abcdefghij'))"))
+    docs = spark.range(4000).select(F.expr("if(id % 2 = 0, 'a', 'b')").alias("category"), text.alias("reviewText"))
+    found = approx_select_terms(docs, (), tracked_terms=256).collect()
+    assert {(r.category, r.term) for r in found if r.rank == 1} == {("a", "even"), ("b", "odd")}
+    assert "everywhere" not in {r.term for r in found}
+
+
 def test_classifier_held_out_accuracy(spark):
     # Made-up documents: each category has its own marker words plus shared noise.
     rng = random.Random(7)
@@ -74,6 +77,8 @@ def test_classifier_held_out_accuracy(spark):
     train, test = docs.where(F.col("id") % 5 != 0), docs.where(F.col("id") % 5 == 0)
     dictionary = sorted({r.term for r in select_terms(train, [], top_n=5).collect()})
     model = train_category_classifier(train, dictionary, [])
-    pred = predict_categories(model, test, [], keep=("category",)).collect()
+    without_text = spark.createDataFrame([(1, "alpha", ""), (2, "alpha", None)], test.schema)
+    pred = predict_categories(model, test.unionAll(without_text), [], keep=("category",)).collect()
+    assert len(pred) == test.count()
     accuracy = sum(r.category == r.predicted_category for r in pred) / len(pred)
     assert accuracy > 0.95

@@ -39,13 +39,7 @@ def test_casefold_context_and_multi_character_cases(spark):
 
 
 def test_split_matches_python_delimiters(spark):
-    # Decimal digits added to recent Unicode versions (all outside the Basic
-    # Multilingual Plane) may be unknown to the JVM; every other code point is
-    # compared.
-    import unicodedata
-
-    chars = [c for c in _all_chars() if unicodedata.category(c) != "Nd" or ord(c) < 0x10000]
-    text = "a".join(chars)
+    text = "a".join(_all_chars())
     expected = [p for p in PY_DELIMITERS.split(text) if p]
     got = spark.createDataFrame([(text,)], "s string").select(tx.split_tokens(F.col("s"))).first()[0]
     assert got == expected
@@ -63,6 +57,7 @@ def test_split_matches_python_delimiters(spark):
         ("ab\xa0cd\x1fef٣gh", ["ab", "cd", "ef", "gh"]),
         ("it’s “fine”", ["it’s", "“fine”"]),
         ("😀 😀😀", ["😀😀"]),
+        ("ab\U0001e4f1cd\U00011f50ef", ["ab", "cd", "ef"]),
         ("   ", []),
         ("tab\there\r\nnext\x85line sep", ["tab", "here", "next", "line", "sep"]),
     ],
