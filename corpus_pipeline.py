@@ -34,7 +34,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     A document that loses all its lines stays with an empty text; ``n_chars`` follows the text.
     """
     cleaned = without_repeated_passages(docs)
-    return cleaned.withColumn("n_chars", F.when(F.size("deleted_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    return cleaned.withColumn("n_chars", F.when(F.size("earlier_docs") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,17 +1,21 @@
-"""Repeated passages deleted from later documents by pairwise line alignment.
-
-From each line on, the fewest lines that are long enough to be a passage have a
-common hash. Documents that share such a hash are candidates, and a later one is
-aligned with the first that has it: short boilerplate brings no pairs, and a
-passage in a million documents brings a million, not a million squared. Patience
-alignment then finds the common blocks of each pair, and long enough blocks go
-from the later document. The first document that has a passage never loses it.
+"""Repeated passages deleted from later documents, wherever they stand in their lines.
+
+A passage is a run of words, and it is known by the hashes of all its runs of the
+shortest length that counts. Hashing every such run of a corpus would cost more
+than its text, so two steps share the work:
+
+1. Every run has a mark, the least hash of the few-word groups in it.
+   Neighbouring runs mostly have the same mark, and equal runs always do.
+2. Only runs whose mark stands in several documents are compared themselves.
+   The first document that has a run keeps it, and all later ones lose its words.
+
+No documents are compared in pairs: a passage in a million documents costs a
+million rows, not a million squared. The order of passages doesn't matter.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,167 +23,149 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.llm.words import SPACED, alphabet, hash_runs, words
+from termlens.llm.words import SPACED, Block, mix, shingles, words
 from termlens.session import saved
 from termlens.sources.tables import read_table
 
-#: Words from which a common block of lines is a passage. Notices, headings
-#: and greetings are shorter and stay.
+#: Words from which a common run is a passage. Notices, headings and
+#: greetings are shorter and stay.
 MIN_WORDS = 25
-
-_LINES = alphabet(b"\n")
+#: Words of the groups that marks are chosen from. Longer groups are rarely
+#: equal by chance; shorter ones give fewer marks.
+GROUP = 8
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """All columns of ``docs`` with passages that an earlier document has deleted from the text.
 
-    Earlier means a smaller id. A passage is a block of consecutive lines
-    with at least ``min_words`` words that stands in both documents, empty
-    lines aside; ASCII capitals count as small letters. Two columns are
-    added: ``deleted_lines``, the positions of the deleted lines in the
-    original text (from 0), and ``earlier_docs``, the ids of the documents
-    that keep them, both in order and empty if nothing was deleted. A text
-    whose lines are all deleted becomes empty. Null texts stay null, rows
-    with a null id stay as they are, and rows that repeat an id are treated
-    as one document, each losing the lines that any of them loses. Columns
-    of ``docs`` with the added names are replaced.
+    Earlier means a smaller id. A passage is a run of at least ``min_words``
+    words that stands in both documents, whatever the white space between them
+    and wherever lines begin; ASCII capitals count as small letters. Three
+    columns are added: ``deleted_lines`` and ``cut_lines``, the positions of
+    the lines that lost all or some of their words in the original text (from
+    0), and ``earlier_docs``, the ids of the documents that have the passages,
+    all in order and empty if nothing was deleted. A text that loses all its
+    lines becomes empty. Null texts stay null, rows with a null id stay as they
+    are, and rows that repeat an id are treated as one document. Columns of
+    ``docs`` with the added names are replaced.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    docs = docs.drop(*({"deleted_lines", "earlier_docs"} - {id_col, text_col}))
+    docs = docs.drop(*({"deleted_lines", "cut_lines", "earlier_docs"} - {id_col, text_col}))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in words(batch.column(1), _LINES):
-                inside = np.append(False, SPACED.is_word[block.data])
-                begun = np.append(0, np.cumsum(inside[1:] & ~inside[:-1]))
-                breaks = np.append(0, np.cumsum(block.data == 10))
-                number = breaks[block.starts] - np.repeat(breaks[block.offsets[:-1]], block.counts)
-                sizes = begun[block.ends] - begun[block.starts]
-                lines = pa.StructArray.from_arrays([block.hashes.view(np.int64), number.astype(np.int32), sizes.astype(np.int32)], ["line", "at", "n"])
-                lists = pa.ListArray.from_arrays(block.bounds.astype(np.int32), lines)
-                # Each line's shortest run of lines with enough words, unless the text ends before.
-                read_words = np.append(0, np.cumsum(sizes))
-                start = np.arange(len(sizes))
-                end = np.maximum(np.searchsorted(read_words, read_words[:-1] + min_words), start + 1)
-                start = start[end <= np.repeat(block.bounds[1:], block.counts)]
-                runs = hash_runs(block.hashes, start, end[start]).view(np.int64)
-                runs = pa.ListArray.from_arrays(np.searchsorted(start, block.bounds).astype(np.int32), runs)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first_row, block.n_rows), lists, runs], ["id", "lines", "runs"])
-
-    lined = saved(texts.mapInArrow(read, f"id {kind}, lines array<struct<line: long, at: int, n: int>>, runs array<long>"), "lines")
-    runs = lined.select("id", F.explode(F.array_distinct("runs")).alias("run"))
-    shared = runs.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    pairs = runs.join(shared.select("run", "first_id"), "run").where("first_id < id").select("id", "first_id").distinct()
-
-    lines = lined.select("id", F.col("lines.line").alias("line"), F.col("lines.at").alias("at"), F.col("lines.n").alias("n"))
-    earlier = lines.select(F.col("id").alias("first_id"), F.col("line").alias("first_line"))
-    both = pairs.join(lines, "id").join(earlier, "first_id").select("id", "first_id", "line", "at", "n", "first_line")
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in words(batch.column(1), SPACED):
+                _, marks, first = _runs(block, min_words)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first_row, block.n_rows), _lists(block, first, marks)], ["id", "marks"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            later, at, sizes, first = (batch.column(k).to_pylist() for k in (2, 3, 4, 5))
-            gone = [[a[i] for i in common_lines(x, y, n, min_words)] for x, y, a, n in zip(later, first, at, sizes)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(gone, pa.list_(pa.int32()))], ["id", "first_id", "gone"])
-
-    aligned = saved(both.mapInArrow(align, f"id {kind}, first_id {kind}, gone array<int>").where("size(gone) > 0"), "aligned")
-    deleted = aligned.groupBy(F.col("id").alias("gone_id")).agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("gone")))).alias("deleted_lines"), F.array_sort(F.collect_set("first_id")).alias("earlier_docs")
-    )
-    out = docs.join(deleted, docs[id_col] == deleted.gone_id, "left").drop("gone_id")
-    kept = F.array_join(F.filter(F.split(text_col, "\n", -1), lambda _, i: ~F.array_contains("deleted_lines", i)), "\n")
+            for block in words(batch.column(1), SPACED):
+                runs, marks, first = _runs(block, min_words)
+                common = _listed(block, first, marks, batch.column(2))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first_row, block.n_rows), _lists(block, first[common], runs[common])], ["id", "runs"])
+
+    marks = saved(texts.mapInArrow(mark, f"id {kind}, marks array<long>"), "marks").select("id", F.explode(F.array_distinct("marks")).alias("mark"))
+    shared = marks.join(_in_several(marks, "mark"), "mark").groupBy("id").agg(F.collect_list("mark").alias("marks"))
+    runs = saved(texts.join(shared, "id").select("id", "text", "marks").mapInArrow(compare, f"id {kind}, runs array<long>"), "runs")
+    runs = runs.select("id", F.explode(F.array_distinct("runs")).alias("run"))
+    repeated = runs.join(_in_several(runs, "run"), "run").where("first_id < id")
+    repeated = repeated.groupBy(F.col("id").alias("gone_id")).agg(F.collect_list("run").alias("gone"), F.array_sort(F.collect_set("first_id")).alias("earlier_docs"))
+
+    @F.arrow_udf("struct<text: string, deleted: array<int>, cut: array<int>>")
+    def cut(text: pa.Array, gone: pa.Array) -> pa.Array:
+        return _without_runs(text, gone, min_words)
+
+    out = docs.join(repeated, docs[id_col] == F.col("gone_id"), "left").withColumn("gone", cut(F.when(F.col("gone").isNotNull(), F.col(text_col)), "gone"))
     return out.withColumns(
         {
-            text_col: F.when(F.col("deleted_lines").isNull(), F.col(text_col)).otherwise(kept),
-            "deleted_lines": F.coalesce("deleted_lines", F.array().cast("array<int>")),
+            text_col: F.coalesce("gone.text", text_col),
+            "deleted_lines": F.coalesce("gone.deleted", F.array().cast("array<int>")),
+            "cut_lines": F.coalesce("gone.cut", F.array().cast("array<int>")),
             "earlier_docs": F.coalesce("earlier_docs", F.array().cast(f"array<{kind}>")),
         }
-    )
-
-
-def common_lines(later: list[int], first: list[int], sizes: list[int], min_words: int) -> list[int]:
-    """Positions in ``later`` of the lines of aligned blocks with at least ``min_words`` words.
-
-    What is left is aligned again until no such block is found, for passages
-    that stand several times in ``later`` or in another order.
-    """
-    out: list[int] = []
-    rest: list[int | None] = list(later)
-    places = list(range(len(later)))
-    while True:
-        partner = aligned_lines(rest, first)
-        gone: list[int] = []
-        block: list[int] = []
-        for i in [*sorted(partner), None]:
-            if block and (i is None or i != block[-1] + 1 or partner[i] != partner[block[-1]] + 1):
-                if sum(sizes[places[k]] for k in block) >= min_words:
-                    gone += block
-                block = []
-            block.append(i)
-        if not gone:
-            return sorted(out)
-        out += [places[k] for k in gone]
-        # One mark stands for a deleted block, so that its neighbours don't become one.
-        for k in gone:
-            rest[k] = None
-        left = [k for k, line in enumerate(rest) if line is not None or k and rest[k - 1] is not None]
-        rest, places = [rest[k] for k in left], [places[k] for k in left]
-
-
-def aligned_lines(a: list[int | None], b: list[int]) -> dict[int, int]:
-    """Patience alignment: positions in ``a`` with their partners in ``b``, both rising.
-
-    Lines that stand once in each text are the anchors, and where there are
-    none, equal lines in the order in which they stand. The longest rising
-    chain of them holds, grows over equal neighbours, and the gaps between
-    are aligned in the same way.
+    ).drop("gone_id", "gone")
+
+
+def _in_several(rows: DataFrame, value: str) -> DataFrame:
+    """The values that several ids have, with the first of them: ``(value, first_id)``."""
+    ids = rows.groupBy(value).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    return ids.where("first_id < last_id").select(value, "first_id")
+
+
+def _runs(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and marks of each row's runs of ``size`` words, and each one's first word in the block."""
+    runs, first = shingles(block, size)
+    group = min(GROUP, size)
+    hashes, at = shingles(block, group)
+    least = np.full(len(block.hashes), np.iinfo(np.uint64).max)
+    least[at] = hashes
+    wide = 1
+    while wide < size - group + 1:
+        step = min(wide, size - group + 1 - wide)
+        least = np.minimum(least[:-step], least[step:])
+        wide += step
+    return runs, least[first], first
+
+
+def _lists(block: Block, first: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """Each row's values, without those that equal the one before."""
+    row = np.searchsorted(block.bounds, first, "right") - 1
+    new = np.append(True, (values[1:] != values[:-1]) | (row[1:] != row[:-1]))[: len(values)]
+    return pa.ListArray.from_arrays(np.searchsorted(row[new], np.arange(block.n_rows + 1)).astype(np.int32), values[new].view(np.int64))
+
+
+def _listed(block: Block, first: np.ndarray, values: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Whether each value stands in its own row's list."""
+    lists = lists.slice(block.first_row, block.n_rows)
+    of_row = mix(np.arange(1, block.n_rows + 1, dtype=np.uint64))
+    wanted = lists.flatten().to_numpy().view(np.uint64) ^ np.repeat(of_row, lists.value_lengths().fill_null(0).to_numpy())
+    return np.isin(values ^ of_row[np.searchsorted(block.bounds, first, "right") - 1], wanted)
+
+
+def _without_runs(texts: pa.Array, gone: pa.Array, size: int) -> pa.Array:
+    """The texts without the words of the runs in ``gone``, and the lines that lost all or some words; null without runs."""
+    given = np.flatnonzero(gone.is_valid().to_numpy(zero_copy_only=False))
+    texts, lists = texts.take(pa.array(given)), gone.take(pa.array(given))
+    out: list[dict | None] = [None] * len(gone)
+    for block in words(texts, SPACED):
+        runs, _, first = _runs(block, size)
+        first = first[_listed(block, first, runs, lists)]
+        change = np.bincount(first, minlength=len(block.hashes) + 1) - np.bincount(first + size, minlength=len(block.hashes) + 1)
+        is_gone = np.cumsum(change) > 0
+        for row in range(block.n_rows):
+            begin, end = block.offsets[row : row + 2]
+            own = slice(*block.bounds[row : row + 2])
+            parts = _cut(block.data[begin:end].tobytes(), (block.starts[own] - begin).tolist(), (block.ends[own] - begin).tolist(), is_gone[own].tolist())
+            out[given[block.first_row + row]] = dict(zip(("text", "deleted", "cut"), parts))
+    return pa.array(out, pa.struct([("text", pa.string()), ("deleted", pa.list_(pa.int32())), ("cut", pa.list_(pa.int32()))]))
+
+
+def _cut(text: bytes, starts: list[int], ends: list[int], gone: list[bool]) -> tuple[bytes, list[int], list[int]]:
+    """The text without the words that are gone, and the positions of the lines that lost all or some words.
+
+    Lines that lose all words go with their line break. What is left of a line is joined by single spaces.
     """
-    found: dict[int, int] = {}
-    gaps = [(0, len(a), 0, len(b))]
-    while gaps:
-        a0, a1, b0, b1 = gaps.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            found[a0] = b0
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            found[a1] = b1
-        if a0 == a1 or b0 == b1:
-            continue
-        in_a, in_b = _places(a, a0, a1), _places(b, b0, b1)
-        common = [(in_a[x], in_b[x]) for x in in_a.keys() & in_b.keys()]
-        once = [(i[0], j[0]) for i, j in common if len(i) == len(j) == 1]
-        anchors = _rising(sorted(once or [pair for i, j in common for pair in zip(i, j)]))
-        if not anchors:
-            continue
-        for (i, j), (k, m) in zip([(a0 - 1, b0 - 1), *anchors], [*anchors, (a1, b1)]):
-            gaps.append((i + 1, k, j + 1, m))
-        found.update(anchors)
-    return found
-
-
-def _places(lines: list[int | None], start: int, end: int) -> dict[int | None, list[int]]:
-    """Where each line stands between ``start`` and ``end``."""
-    out = defaultdict(list)
-    for i in range(start, end):
-        out[lines[i]].append(i)
-    return out
-
-
-def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest chain with rising second parts; first parts rise already."""
-    ends: list[int] = []
-    last: list[int] = []
-    before: list[int] = []
-    for k, (_, j) in enumerate(pairs):
-        at = bisect_left(ends, j)
-        before.append(last[at - 1] if at else -1)
-        ends[at : at + 1], last[at : at + 1] = [j], [k]
-    chain, k = [], last[-1] if last else -1
-    while k >= 0:
-        chain.append(pairs[k])
-        k = before[k]
-    return chain[::-1]
+    lines, deleted, cut = [], [], []
+    begin = 0
+    for number, line in enumerate(text.split(b"\n")):
+        a, b = bisect_left(starts, begin), bisect_left(starts, begin + len(line))
+        if True not in gone[a:b]:
+            lines.append(line)
+        elif False not in gone[a:b]:
+            deleted.append(number)
+        else:
+            parts = []
+            for k in range(a, b):
+                if not gone[k]:
+                    if k == a or gone[k - 1]:
+                        parts.append([begin if k == a else starts[k], 0])
+                    parts[-1][1] = begin + len(line) if k == b - 1 else ends[k]
+            lines.append(b" ".join(text[i:j] for i, j in parts))
+            cut.append(number)
+        begin += len(line) + 1
+    return b"\n".join(lines), deleted, cut
 
 
 def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

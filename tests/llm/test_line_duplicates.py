@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from termlens.llm.line_duplicates import aligned_lines, without_repeated_passages
+from termlens.llm.line_duplicates import without_repeated_passages
 
 PASSAGE = "\n".join(" ".join(f"p{i}w{j}" for j in range(15)) for i in range(4))
 NOTICE = "All rights reserved"
@@ -52,11 +52,26 @@ def test_passage_in_many_documents(spark):
     assert [r.doc_id for r in left] == [1]
 
 
-def test_alignment_rises_in_both_texts():
+def test_passage_inside_longer_lines(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    changed = passage.replace("w29 ", "other ")
+    rows = [(1, f"It began. {passage} So it went."), (2, f"  Before  this {passage}\nand after"), (3, f"x {changed} y"), (4, f"a\n{passage.replace(' ', chr(10), 30)}  b")]
+    found = {r.doc_id: r for r in without_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [found[i].text for i in range(1, 5)] == [rows[0][1], "  Before  this\nand after", "x other y", "a\nb"]
+    assert [found[i].cut_lines for i in range(1, 5)] == [[], [0], [0], [31]]
+    assert found[4].deleted_lines == list(range(1, 31)) and found[4].earlier_docs == [1]
+
+
+def test_equals_plain_comparison_of_all_runs(spark):
     rng = random.Random(1)
-    for _ in range(300):
-        a, b = ([rng.randrange(12) for _ in range(rng.randrange(15))] for _ in range(2))
-        pairs = sorted(aligned_lines(a, b).items())
-        assert all(a[i] == b[j] for i, j in pairs)
-        assert all(j < m for (_, j), (_, m) in zip(pairs, pairs[1:]))
-    assert aligned_lines([1, 2, 3, 4], [9, 2, 3, 8]) == {1: 1, 2: 2}
+    pool = [[rng.choice("abcdefgh") for _ in range(rng.randrange(3, 25))] for _ in range(12)]
+    texts = [[w for _ in range(rng.randrange(6)) for w in rng.choice(pool)] for _ in range(150)]
+    seen, expected = set(), []
+    for words in texts:
+        runs = [tuple(words[i : i + 10]) for i in range(len(words) - 9)]
+        gone = {i + k for i, run in enumerate(runs) if run in seen for k in range(10)}
+        expected.append(" ".join(w for i, w in enumerate(words) if i not in gone))
+        seen.update(runs)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id int, text string")
+    found = {r.doc_id: r.text for r in without_repeated_passages(docs, min_words=10).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
