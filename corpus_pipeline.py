@@ -38,12 +38,14 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id.
+    """One row of each near-duplicate group, one with the smallest id.
 
-    Of rows that share an id with equal texts one stays as well. Texts without words are no duplicates.
+    Rows are judged one by one, also those that share an id: of equal texts one stays, and a text of
+    its own stays whatever the others are. Texts without words and rows without an id are no duplicates.
     """
-    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    numbered = saved(docs.withColumn("row", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.monotonically_increasing_id().alias("n")))), "rows")
+    dropped = near_duplicate_groups(numbered, "row").where("NOT kept").select("row")
+    return numbered.join(dropped, "row", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -133,7 +133,7 @@ def words(column: pa.Array, letters: Alphabet) -> Iterator[Block]:
         starts = np.flatnonzero(inside & ~before)
         after = np.zeros(size + 1, bool)
         after[:size] = inside[1:]
-        after[np.maximum(offsets[1:] - 1, 0)] = False
+        after[offsets[offsets > 0] - 1] = False  # and its last word ends with it
         ends = np.flatnonzero(inside & ~after) + 1
         hashes = hash_spans(data, starts, ends, letters.value)
         yield Block(first, len(offsets) - 1, data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))

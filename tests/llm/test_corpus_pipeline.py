@@ -27,3 +27,12 @@ def test_stages_accept_empty_tables(spark, data_root):
     docs = read_table(spark, folder, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_near_duplicates_go_by_row(spark):
+    copied, own = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    rows = [("1", copied), ("1", copied), ("2", copied + " end"), ("2", own), ("3", own), ("4", None), (None, own)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [rows[0], rows[3], rows[5], rows[6]]))
