@@ -75,3 +75,9 @@ def test_equals_plain_comparison_of_all_runs(spark):
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id int, text string")
     found = {r.doc_id: r.text for r in without_repeated_passages(docs, min_words=10).collect()}
     assert [found[i] for i in range(len(texts))] == expected
+
+
+def test_passage_on_the_other_side_of_short_lines(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, f"first head\nsecond head\n{passage}"), (2, f"{passage}\nfirst head\nsecond head")], "doc_id int, text string")
+    assert {r.doc_id: r.text for r in without_repeated_passages(docs).collect()}[2] == "first head\nsecond head"
