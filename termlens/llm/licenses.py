@@ -1,9 +1,9 @@
-"""License notices in texts, found by MinHash bands and confirmed by exact containment.
+"""License notices in texts, found by their shingles and confirmed by exact containment.
 
-Texts are read in overlapping windows of word shingles. A window whose MinHash
-band equals one of a notice's retrieves it, and the notice is reported where
-enough of its own shingles stand together around that window. All of it is one
-column expression, so texts never leave the JVM and are never shuffled.
+Every word shingle of a text is looked up among those of all notices, so no notice
+is missed by chance. A notice is reported where enough of its own shingles stand
+together around one that was found. All of it is one column expression, so texts
+never leave the JVM and are never shuffled.
 """
 
 from __future__ import annotations
@@ -25,11 +25,6 @@ NOTICES = [
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
 ]
 SHINGLE = 5
-#: Shingles per window and from window to window, and bands of one row. A notice of a single shingle
-#: is retrieved with a probability of 1 - (7/8)**32, 98.6 %; one of four shingles with all but 2e-10.
-WINDOW, STEP, BANDS = 8, 4, 32
-#: Fixed arbitrary numbers, one per band, that order the shingles differently.
-_KEYS = [(0x9E3779B97F4A7C15 * (band + 1)) % (1 << 63) for band in range(BANDS)]
 
 
 def _shingles(text: Column) -> Column:
@@ -39,43 +34,34 @@ def _shingles(text: Column) -> Column:
     return F.filter(hashed[0], lambda h: h.isNotNull())
 
 
-def _bands(shingles: Column, start: Column) -> Column:
-    inside = [F.get(shingles, start + k) for k in range(WINDOW)]
-    return F.array(*(F.least(*(h.bitwiseXOR(F.lit(key)) for h in inside)) for key in _KEYS))
-
-
-def _starts(shingles: Column) -> Column:
-    return F.when(F.size(shingles) > 0, F.sequence(F.lit(0), F.size(shingles) - 1, F.lit(STEP))).otherwise(F.array().cast("array<int>"))
-
-
 def find_licenses(
     docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text", percent: int = 80
 ) -> DataFrame:
     """``(id, licenses)`` for every row: the distinct names of the licenses whose notices stand in the text, in order.
 
     A notice counts where at least ``percent`` of its distinct five-word
-    shingles stand within its own length around a window. Words are runs of
+    shingles stand within its own length around one of them. Words are runs of
     ASCII letters and digits in any case. Notices of fewer than five words are
     refused. Null and empty texts have no licenses; ids may be null or repeated.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(notices, "name string, notice string").select("name", _shingles(F.col("notice")).alias("s"))
-    known = known.select("name", "s", F.flatten(F.transform(_starts(F.col("s")), lambda i: _bands(F.col("s"), i))).alias("bands")).collect()
+    known = spark.createDataFrame(notices, "name string, notice string").select("name", _shingles(F.col("notice")).alias("s")).collect()
     if any(not notice.s for notice in known):
         raise ValueError(f"a notice needs {SHINGLE} words or more")
-    bands = F.array(*(F.lit(b) for b in sorted({b for notice in known for b in notice.bands}))).cast("array<bigint>")
+    of_notices = sorted({h for notice in known for h in notice.s})
 
     rows = docs.select(F.col(id_col).alias("id"), _shingles(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))
     shingles = F.col("s")
-    rows = rows.select("id", "s", F.filter(_starts(shingles), lambda i: F.arrays_overlap(_bands(shingles, i), bands)).alias("hits"))
+    places = F.transform(shingles, lambda h, i: F.when(h.isin(of_notices), F.struct(i.alias("at"), h.alias("h"))))
+    rows = rows.select("id", "s", F.array_compact(places).alias("hits"))
 
     def stands_here(notice: Row) -> Callable[[Column], Column]:
         own, size = sorted(set(notice.s)), len(notice.s)
 
-        def test(start: Column) -> Column:
-            first = F.greatest(start - size, F.lit(0))
-            near = F.slice(shingles, first + 1, start + WINDOW + size - first)
-            return F.size(F.array_intersect(near, F.array(*map(F.lit, own)))) * 100 >= percent * len(own)
+        def test(hit: Column) -> Column:
+            first = F.greatest(hit["at"] - size, F.lit(0))
+            near = F.slice(shingles, first + 1, hit["at"] + 1 + size - first)
+            return hit["h"].isin(own) & (F.size(F.array_intersect(near, F.array(*map(F.lit, own)))) * 100 >= percent * len(own))
 
         return test
 

@@ -24,3 +24,9 @@ def test_notices_are_found_anywhere(spark):
     assert find_licenses(docs.limit(0)).collect() == []
     with pytest.raises(ValueError):
         find_licenses(docs, [("x", "too short")])
+
+
+def test_short_notices_are_never_missed(spark):
+    notices = [(f"n{i:02}", " ".join(f"w{i}x{k}" for k in range(5))) for i in range(40)]
+    docs = spark.createDataFrame([(1, " and then some other words follow ".join(n for _, n in notices))], "doc_id int, text string")
+    assert find_licenses(docs, notices).first().licenses == [name for name, _ in notices]
