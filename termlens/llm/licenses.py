@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termlens.sources.tables import read_table
 
-#: Opening words of common license notices.
+#: Telling words of common license notices. Names without a version stand for all versions.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
@@ -23,6 +23,22 @@ NOTICES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("GPL", "under the terms of the GNU General Public License"),
+    ("LGPL", "under the terms of the GNU Lesser General Public License"),
+    ("LGPL", "under the terms of the GNU Library General Public License"),
+    ("AGPL", "under the terms of the GNU Affero General Public License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("EPL", "under the terms of the Eclipse Public License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-SA-3.0", "Licensed under CC BY-SA 3.0"),
+    ("CC-BY-SA-3.0", "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License"),
+    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 ]
 SHINGLE = 5
 

@@ -30,3 +30,15 @@ def test_short_notices_are_never_missed(spark):
     notices = [(f"n{i:02}", " ".join(f"w{i}x{k}" for k in range(5))) for i in range(40)]
     docs = spark.createDataFrame([(1, " and then some other words follow ".join(n for _, n in notices))], "doc_id int, text string")
     assert find_licenses(docs, notices).first().licenses == [name for name, _ in notices]
+
+
+def test_headers_of_common_licenses(spark):
+    texts = {
+        "GPL": "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by",
+        "LGPL": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this file",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    found = find_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert {r.doc_id: r.licenses for r in found} == {name: [name] for name in texts}
