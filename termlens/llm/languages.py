@@ -79,8 +79,8 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     return LanguageModel(names, table / table.sum(axis=0))
 
 
-def mixtures(model: LanguageModel, n_rows: int, row: np.ndarray, bucket: np.ndarray, count: np.ndarray, most: int) -> np.ndarray:
-    """The proportion of every language in every text; each text has at most ``most`` languages."""
+def mixtures(model: LanguageModel, n_rows: int, row: np.ndarray, bucket: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The proportion of every language in every text; each text has as many languages as pay their penalty."""
     likelihood = model.likelihood[bucket]
     size = np.maximum(np.bincount(row, count, n_rows), 1)
 
@@ -92,21 +92,28 @@ def mixtures(model: LanguageModel, n_rows: int, row: np.ndarray, bucket: np.ndar
             shares[size == 1] = 1 / len(model.names)
         return shares, np.bincount(row, count * np.log((shares[row] * likelihood).sum(axis=1)), n_rows)
 
-    full, _ = fit(np.full((n_rows, len(model.names)), 1 / len(model.names)))
+    full, value = fit(np.full((n_rows, len(model.names)), 1 / len(model.names)))
+    # No mixture is likelier than this: the logarithm is concave, and the steepest language bounds the rise.
+    weight = count / (full[row] * likelihood).sum(axis=1)
+    steepest = np.max([np.bincount(row, weight * part, n_rows) for part in likelihood.T], axis=0)
+    bound = value + size * np.log(np.maximum(steepest / size, 1))
     order = np.argsort(-full, axis=1, kind="stable")
     best, best_value = np.zeros_like(full), np.full(n_rows, -np.inf)
-    for n_languages in range(1, min(most, len(model.names)) + 1):
+    for n_languages in range(1, len(model.names) + 1):
+        # Letter groups overlap, so a language must pay for more than one free number.
+        penalty = 3 * n_languages * np.log(size + 1)
+        if (bound - penalty <= best_value).all():
+            break
         start = np.zeros_like(full)
         np.put_along_axis(start, order[:, :n_languages], 1 / n_languages, axis=1)
         shares, value = fit(start) if n_languages > 1 else (start, np.bincount(row, count * np.log((start[row] * likelihood).sum(axis=1)), n_rows))
-        # Letter groups overlap, so a language must pay for more than one free number.
-        value = value - 3 * n_languages * np.log(size + 1)
+        value = value - penalty
         better = value > best_value
         best[better], best_value[better] = shares[better], value[better]
     return best
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", most: int = 3) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, lang_pred, score, languages)`` for every row: the main language, its proportion and all that were found.
 
     Whole texts are read. Null texts and texts without a letter have the
@@ -120,7 +127,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
             for first, n_rows, row, bucket, count in _groups(batch.column(1)):
                 known = batch.column(2).slice(first, n_rows).to_numpy(zero_copy_only=False).astype(bool)
                 if model.names:
-                    shares = mixtures(model, n_rows, row, bucket, count, most)
+                    shares = mixtures(model, n_rows, row, bucket, count)
                 else:
                     shares, known = np.zeros((n_rows, 1)), np.zeros(n_rows, bool)
                 names = [model.names[i] if k else UNKNOWN for i, k in zip(shares.argmax(axis=1), known)]

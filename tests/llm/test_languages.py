@@ -33,3 +33,11 @@ def test_mixed_and_odd_texts(spark):
     nothing = learn_languages(docs.limit(0).selectExpr("text", "text AS lang"))
     assert {r.lang_pred for r in identify_languages(docs, nothing).collect()} == {"und"}
 
+
+def test_text_in_many_languages(spark):
+    # Made-up languages with letters of their own.
+    samples = {name: " ".join(a + b + c for a in letters for b in letters for c in letters) + " " for name, letters in zip("vwxyz", ("abcd", "efgh", "ijkl", "mnop", "qrst"))}
+    model = learn_languages(spark.createDataFrame([(text * 5, name) for name, text in samples.items()], "text string, lang string"))
+    text = "".join(samples[name] * n for name, n in zip("vwxyz", (7, 5, 4, 3, 2)))
+    found = identify_languages(spark.createDataFrame([(1, text)], "doc_id int, text string"), model).first()
+    assert found.languages == list("vwxyz") and abs(found.score - 1 / 3) < 0.02
