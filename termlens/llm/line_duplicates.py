@@ -77,7 +77,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def cut(text: pa.Array, gone: pa.Array) -> pa.Array:
         return _without_runs(text, gone, min_words)
 
-    out = docs.join(repeated, docs[id_col] == F.col("gone_id"), "left").withColumn("gone", cut(F.when(F.col("gone").isNotNull(), F.col(text_col)), "gone"))
+    out = docs.join(saved(repeated, "repeated"), docs[id_col] == F.col("gone_id"), "left").withColumn("gone", cut(F.when(F.col("gone").isNotNull(), F.col(text_col)), "gone"))
     return out.withColumns(
         {
             text_col: F.coalesce("gone.text", text_col),
