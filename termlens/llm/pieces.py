@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from termlens.llm.words import hash_spans, text_blocks
+from termlens.llm.words import hash_spans, ranges, text_blocks
 from termlens.sources.tables import read_table
 
 #: The public vocabulary that the corpus jobs use, in the folder ``TOKENIZER_DIR``.
@@ -120,17 +120,11 @@ def encode_block(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray)
     _, chosen, chunk = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
     lengths = ends[chosen] - starts[chosen]
     chunk_bounds = np.append(0, np.cumsum(lengths))
-    ids, at = _best_pieces(vocabulary, data[_ranges(starts[chosen], lengths)], chunk_bounds)
+    ids, at = _best_pieces(vocabulary, data[ranges(starts[chosen], lengths)], chunk_bounds)
     bounds = np.searchsorted(at, chunk_bounds)
     counts = np.diff(bounds)[chunk]
     token_ends = np.append(0, np.cumsum(counts))
-    return ids[_ranges(bounds[chunk], counts)], token_ends[np.searchsorted(starts, offsets)]
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions ``start`` to ``start + length`` of every range, one range after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
+    return ids[ranges(bounds[chunk], counts)], token_ends[np.searchsorted(starts, offsets)]
 
 
 def _best_pieces(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,7 +189,7 @@ def _best_pieces(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray) -
     order = np.argsort(start)
     start, length, piece = start[order], length[order], piece[order]
     in_bytes = np.where(piece < 0, length, 1)
-    at = _ranges(start, in_bytes)
+    at = ranges(start, in_bytes)
     return np.where(np.repeat(piece < 0, in_bytes), vocabulary.byte_ids[data[at]], np.repeat(piece, in_bytes)).astype(np.int32), at
 
 
@@ -203,7 +197,7 @@ def decode_tokens(vocabulary: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -
     """The text of each run ``ids[bounds[i]:bounds[i + 1]]``; unknown ids have no text."""
     ids = np.where((ids >= 0) & (ids < len(vocabulary.scores)), ids, 0)
     lengths = np.diff(vocabulary.bounds)[ids]
-    data = vocabulary.texts[_ranges(vocabulary.bounds[ids], lengths)].tobytes()
+    data = vocabulary.texts[ranges(vocabulary.bounds[ids], lengths)].tobytes()
     ends = np.append(0, np.cumsum(lengths))[bounds]
     return [data[a + data.startswith(b" ", a, b) : b].decode(errors="replace") for a, b in zip(ends, ends[1:])]
 
