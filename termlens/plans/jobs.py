@@ -8,16 +8,18 @@ without reading the written files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termlens.operators.counts import category_doc_counts
 from termlens.operators.report import report_lines, write_report
 from termlens.operators.selection import DEFAULT_TOP_N, top_term_lists
 from termlens.operators.terms import word_counts
 from termlens.plans.selection import select_terms
-from termlens.session import spread
+from termlens.session import new_run_folder, spread
 from termlens.sources.counts import load_category_counts, save_category_counts
-from termlens.sources.reviews import parse_review_lines, read_review_files
+from termlens.sources.reviews import parse_review_lines, parse_typed_reviews, read_review_files
 from termlens.sources.stopwords import Stopwords, stopword_file_lines
+from termlens.sources.tables import read_table
 
 
 def category_count_job(spark: SparkSession, reviews_path: str, counts_path: str) -> DataFrame:
@@ -71,8 +73,8 @@ def term_selection_report(
     first, so the report and the returned frame are built from the saved
     copy instead of scoring the corpus again.
     """
-    category_count_job(spark, reviews_path, counts_path)
     records = read_review_files(spark, reviews_path)
+    save_category_counts(category_doc_counts(records, "category"), counts_path)
     stopwords = Stopwords.from_frame(stopword_file_lines(spark, stopwords_path))
     counts = load_category_counts(spark, counts_path)
     selected = select_terms(records, stopwords, "category", "text", top_n, category_counts=counts)
@@ -112,6 +114,28 @@ def parse_review_table(lines: DataFrame) -> DataFrame:
 
 def read_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the ``review_lines`` table of a folder: ``shard, line_no, category, text``."""
-    from termlens.sources.tables import read_table
-
     return parse_review_table(read_table(spark, folder, "review_lines"))
+
+
+def load_reviews(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Load a ``(shard, line_no, line)`` table of NDJSON lines into typed reviews and a quarantine.
+
+    Each line is parsed once and written once below ``path``, overwriting: accepted
+    ones to ``status=accepted`` with all fields of a review, skipped ones to
+    ``status=rejected`` unchanged, with the reason. Both parts appear together, so no
+    line is ever in both or in neither. Returns both tables as read back.
+    """
+    parsed = parse_typed_reviews(lines, keep=("shard", "line_no"))
+    parsed = parsed.withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
+    parsed.write.mode("overwrite").partitionBy("status").parquet(path)
+    stored = lines.sparkSession.read.schema(parsed.schema).parquet(path)
+    reviews = stored.where("status = 'accepted'").drop("status", "rejected_line", "reason")
+    return reviews, stored.where("status = 'rejected'").select("shard", "line_no", F.col("rejected_line").alias("line"), "reason")
+
+
+def load_reviews_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Load the raw lines of ``review_lines`` into a typed review table; skipped lines are set aside with a reason.
+
+    Without ``path`` a fresh folder below the session's shared folder is used.
+    """
+    return load_reviews(read_table(spark, folder, "review_lines"), path or new_run_folder(spark, "reviews"))[0]

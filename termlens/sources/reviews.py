@@ -1,4 +1,4 @@
-"""Raw review records: NDJSON lines to ``(category, text)``.
+"""Raw review records: NDJSON lines to ``(category, text)`` or to typed reviews.
 
 A line counts only when it is exactly one JSON object in strict JSON
 (double-quoted strings, no ``NaN``), optionally surrounded by JSON white
@@ -7,9 +7,10 @@ truncated or single-quoted objects, a leading byte-order mark, text after the
 object, and JSON values that are not objects. With duplicate keys the last
 value wins.
 
-Each line is parsed once, with a fixed schema and no inference: it is wrapped
-as a one-element JSON array, so a parser that stops after the first value
-still rejects trailing text (``[{...} x]`` is invalid).
+Each line is parsed once, with a fixed schema and no inference. It is wrapped
+in a JSON array, followed by an object that holds the line's own hash. Only if
+the array has just these two elements was the line one whole value: a parser
+that stops early never sees the hash, and no line can contain its own.
 
 Values are read as variants so that their JSON type is known: a string is
 kept as is, an integer becomes its decimal text, ``true`` becomes ``'True'``,
@@ -18,6 +19,9 @@ and ``false``, ``0``, ``null``, ``''`` and a missing field all become null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,100 +31,148 @@ _JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
     "mode": "PERMISSIVE",
 }
-_FIELDS = "array<struct<category: variant, reviewText: variant>>"
 # JSON white space is exactly space, tab, line feed and carriage return.
 _JSON_SPACE = " \t\n\r"
+_BYTE_ORDER_MARK = "\ufeff"
+
+#: The fields of a typed review besides its category and text.
+REVIEW_FIELDS = {
+    "reviewerID": "string",
+    "asin": "string",
+    "reviewerName": "string",
+    "helpful": "array<bigint>",
+    "overall": "double",
+    "summary": "string",
+    "unixReviewTime": "bigint",
+    "reviewTime": "string",
+}
+_NUMERIC = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+
 
+def _number_text(line: Column, field: str) -> Column:
+    """A number's text: all digits of an integer, else the shortest that gives the same double."""
+    text = F.from_json(line, f"struct<`{field}`: string>", _JSON_OPTIONS)[field]
+    plain = F.regexp_replace(text.cast("double").cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
-def json_value_text(value: Column) -> Column:
+
+def json_value_text(value: Column, number_text: Column) -> Column:
     """The text of a JSON value as a review field, or null for "no value".
 
     Strings stay as they are (empty gives null), numbers give their decimal
     text (zero gives null), ``true`` gives ``'True'`` and ``false`` null;
-    a non-empty object or array gives its JSON text.
+    a non-empty object or array gives its JSON text. ``number_text`` is only
+    computed for numbers that are no 64-bit integers.
     """
     kind = F.schema_of_variant(value)
     text = value.cast("string")
-    numeric = kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
     is_zero = F.try_variant_get(value, "$", "double") == F.lit(0.0)
     return (
         F.when(value.isNull() | (kind == F.lit("VOID")), F.lit(None))
         .when(kind == F.lit("BOOLEAN"), F.when(text == F.lit("true"), F.lit("True")))
-        .when(numeric, F.when(~is_zero, text))
+        .when(kind == F.lit("BIGINT"), F.when(~is_zero, text))
+        .when(kind.rlike(_NUMERIC), F.when(~is_zero, number_text))
         .when(kind == F.lit("STRING"), F.when(text != F.lit(""), text))
         .otherwise(F.when(~text.isin("{}", "[]"), text))
         .cast("string")
     )
 
 
-def _looks_like_object(line: Column) -> Column:
-    trimmed = F.btrim(line, F.lit(_JSON_SPACE))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+def json_value_as(value: Column, kind: str) -> Column:
+    """A JSON value as a column of type ``kind``, null where its own type is another one."""
+    accepted = {"string": "^STRING$", "bigint": "^BIGINT$", "double": _NUMERIC, "array<bigint>": "^ARRAY<(BIGINT|VOID)>$"}[kind]
+    return F.when(F.schema_of_variant(value).rlike(accepted), F.try_variant_get(value, "$", kind))
+
+
+def _with_record(lines: DataFrame, line: str, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """``keep...``, the line as ``_line`` and its ``_record`` of variants, null unless it is one JSON object."""
+    own = F.xxhash64(F.col(line))
+    wrapped = F.concat(F.lit("["), F.col(line), F.lit(',{"_end":'), own.cast("string"), F.lit("}]"))
+    schema = ", ".join([*(f"`{name}`: variant" for name in fields), "_end: bigint"])
+    parsed = lines.select(*keep, F.col(line).alias("_line"), F.from_json(wrapped, f"array<struct<{schema}>>", _JSON_OPTIONS).alias("_values"))
+    trimmed = F.btrim("_line", F.lit(_JSON_SPACE))
+    is_one = (F.size("_values") == 2) & (F.get("_values", F.lit(1))["_end"] == F.xxhash64("_line")) & trimmed.startswith("{")
+    return parsed.select(*keep, "_line", F.when(is_one, F.get("_values", F.lit(0))).alias("_record"))
+
+
+def _text_of(field: str) -> Column:
+    return json_value_text(F.col("_record")[field], _number_text(F.col("_line"), field))
 
 
 def parse_review_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse NDJSON review lines into ``keep..., category, text``, dropping invalid lines."""
-    wrapped = F.concat(F.lit("["), F.col(line), F.lit("]"))
-    parsed = lines.select(
-        *keep,
-        _looks_like_object(F.col(line)).alias("_shape"),
-        F.from_json(wrapped, _FIELDS, _JSON_OPTIONS).alias("_values"),
-    )
-    valid = parsed.where(
-        F.col("_shape") & (F.size("_values") == 1) & F.get(F.col("_values"), F.lit(0)).isNotNull()
-    )
-    record = F.get(F.col("_values"), F.lit(0))
-    return valid.select(
-        *keep,
-        json_value_text(record["category"]).alias("category"),
-        json_value_text(record["reviewText"]).alias("text"),
-    )
+    valid = _with_record(lines, line, keep, ["category", "reviewText"]).where("_record IS NOT NULL")
+    return valid.select(*keep, _text_of("category").alias("category"), _text_of("reviewText").alias("text"))
 
 
-def _files_with_bom(spark: SparkSession, path: str) -> DataFrame:
-    """Paths of the files below ``path`` whose first bytes are a UTF-8 byte-order mark.
+def parse_typed_reviews(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every line as ``keep...``, all review fields, and ``rejected_line`` and ``reason`` where it is skipped.
 
-    Only the file list is read by Spark; each task opens its files and reads
-    three bytes.
+    ``category`` and ``reviewText`` are read as in :func:`parse_review_lines`. The
+    other fields are null where the line has another JSON type. An accepted line
+    has no ``reason``, and a skipped one no fields.
     """
+    trimmed = F.btrim("_line", F.lit(_JSON_SPACE))
+    reason = (
+        F.when(F.col("_record").isNotNull(), F.lit(None))
+        .when(trimmed == "", F.lit("blank"))
+        .when(trimmed.startswith(_BYTE_ORDER_MARK), F.lit("byte-order mark before the object"))
+        .when(~trimmed.startswith("{"), F.lit("not a JSON object"))
+        .otherwise(F.lit("invalid JSON, or text after the object"))
+    )
+    fields = [json_value_as(F.col("_record")[name], kind).alias(name) for name, kind in REVIEW_FIELDS.items()]
+    fields[4:4] = [_text_of("reviewText").alias("reviewText")]
+    parsed = _with_record(lines, line, keep, ["category", "reviewText", *REVIEW_FIELDS])
+    rejected = F.when(F.col("_record").isNull(), F.col("_line")).alias("rejected_line")
+    return parsed.select(*keep, *fields, _text_of("category").alias("category"), rejected, reason.cast("string").alias("reason"))
 
-    def heads(batches):
-        import pyarrow.fs as pafs
 
-        for batch in batches:
-            keep = []
-            for file_path in batch["file_path"]:
-                fs, inner = pafs.FileSystem.from_uri(file_path)
-                with fs.open_input_stream(inner) as handle:
-                    keep.append(handle.read(3) == b"\xef\xbb\xbf")
-            yield batch[keep]
+def _files_with_bom(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The files whose first bytes are a UTF-8 byte-order mark, on any storage that Spark reads.
 
-    listing = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file_path"))
-    return listing.mapInPandas(heads, "file_path string")
+    Spark's own line reader removes the mark, so the first three bytes are read
+    here, decompressed if need be, many files at a time.
+    """
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
 
+    def marked(path: str) -> str | None:
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+        stream = file.getFileSystem(conf).open(file)
+        try:
+            codec = codecs.getCodec(file)
+            source = codec.createInputStream(stream) if codec else stream
+            return path if all(source.read() == byte for byte in b"\xef\xbb\xbf") else None
+        finally:
+            stream.close()
 
-def read_review_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read NDJSON review files (a file, folder or glob) into ``category, text``.
+    with ThreadPool(16) as pool:
+        return [path for path in pool.map(marked, paths) if path]
+
+
+def read_review_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of NDJSON review files (a file, folder or glob) as ``line``.
 
     Lines are split on line feeds only, so a carriage return stays part of
     its line, where it counts as JSON white space. The line reader drops a
-    byte-order mark at the very start of a file; such a first line is not
-    one clean JSON object, so it is dropped here as it would be when read
-    line by line.
+    byte-order mark at the very start of a file; it is put back here, so that
+    such a first line is skipped as it would be when read line by line.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("seq"),
-    )
-    bom_files = [r["file_path"] for r in _files_with_bom(spark, path).collect()]
-    if bom_files:
-        firsts = (
-            lines.where(F.col("file_path").isin(bom_files) & (F.col("block_start") == 0))
-            .groupBy("file_path")
-            .agg(F.min("seq").alias("seq"))
-            .select("seq")
-        )
-        lines = lines.join(F.broadcast(firsts), "seq", "left_anti")
-    return parse_review_lines(lines, "value")
+    text = spark.read.option("lineSep", "\n").text(path)
+    marked = _files_with_bom(spark, text.inputFiles())
+    if not marked:
+        return text.select(F.col("value").alias("line"))
+    files = spark.createDataFrame([(file,) for file in marked], "marked_file string")
+
+    def same_form(path: str) -> Column:
+        return F.regexp_replace(path, "^([^/]+:)/+", "$1/")  # file:/ or file:///
+
+    lines = text.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"))
+    first = lines.where("start = 0").join(files, same_form("file") == same_form("marked_file")).groupBy("file").agg(F.min("at").alias("first_at"))
+    lines = lines.join(first.select("first_at"), F.col("at") == F.col("first_at"), "left")
+    return lines.select(F.when(F.col("first_at").isNotNull(), F.concat(F.lit(_BYTE_ORDER_MARK), "value")).otherwise(F.col("value")).alias("line"))
+
+
+def read_review_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read NDJSON review files (a file, folder or glob) into ``category, text``."""
+    return parse_review_lines(read_review_file_lines(spark, path))
