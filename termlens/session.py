@@ -52,8 +52,11 @@ def spread(df: DataFrame) -> DataFrame:
     tokenizing it would then run on one core. Such inputs are spread round
     robin over the default parallelism. Inputs that already have enough
     splits (any large table) are left alone, so raw text is never shuffled
-    at scale.
+    at scale, and so are results of a shuffle, whose partitions Spark sizes
+    itself while it runs.
     """
+    if df._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

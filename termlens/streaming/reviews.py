@@ -7,23 +7,23 @@ without losing or double counting rows. Results are written as tables and
 read back once the stream has caught up (``availableNow`` trigger); a
 long-running deployment would use a processing-time trigger instead.
 
-* running counts (documents per category, documents per term and category)
-  are stateful streaming aggregations; every micro-batch rewrites the
-  result table from the state (``complete`` output);
-* the running term selection folds each micro-batch's counts into a
+* documents per category are a stateful streaming aggregation; every
+  micro-batch rewrites the small result table from the state;
+* documents per term and category are folded into a
   :class:`~termlens.plans.incremental.CountStore` keyed by batch id (a
-  replayed batch is skipped) and rescores from the stored counts;
+  replayed batch is skipped), and the running term selection is scored from it;
 * daily counts per review day use an event-time watermark: rows whose
   review day is older than the watermark are dropped as too late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.operators.counts import category_doc_counts, term_category_counts
-from termlens.operators.terms import document_terms
+from termlens.operators.counts import category_doc_counts
 from termlens.plans.incremental import CountStore, rescore
 from termlens.session import is_missing_path, new_run_folder
 from termlens.sources.stopwords import Stopwords, list_words
@@ -61,11 +61,6 @@ def running_category_counts(stream: DataFrame, label: str = LABEL) -> DataFrame:
     return category_doc_counts(stream, label)
 
 
-def running_term_category_counts(stream: DataFrame, stopwords, label: str = LABEL, text: str = TEXT) -> DataFrame:
-    """Streaming ``(term, category, n_tc)``."""
-    return term_category_counts(document_terms(stream, Stopwords.of(stopwords), label, text))
-
-
 def write_running_counts(counts: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Run a streaming aggregation until caught up, keeping its full result at ``output``."""
     spark = counts.sparkSession
@@ -74,17 +69,28 @@ def write_running_counts(counts: DataFrame, output: str, checkpoint: str) -> Dat
     return spark.read.parquet(output)
 
 
-def maintain_selection(stream: DataFrame, stopwords, store: CountStore, output: str, checkpoint: str,
-                       top_n: int = 75, label: str = LABEL, text: str = TEXT) -> DataFrame:
-    """Fold every micro-batch into ``store`` and rewrite the top terms at ``output``."""
+def maintain_counts(stream: DataFrame, stopwords, store: CountStore, checkpoint: str, label: str = LABEL,
+                    text: str = TEXT, after: Callable[[], None] | None = None) -> None:
+    """Fold every micro-batch's term and category counts into ``store``, then call ``after``.
+
+    A micro-batch only writes the pairs that it has itself, keyed by its number, so
+    one that is replayed after a stop is not counted twice.
+    """
     stop = Stopwords.of(stopwords)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.select(label, text).withColumn("batch_key", F.lit(str(batch_id)))
         store.merge(keyed, stop, [str(batch_id)], label, text)
-        rescore(store, top_n).write.mode("overwrite").parquet(output)
+        if after:
+            after()
 
     _run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint)
+
+
+def maintain_selection(stream: DataFrame, stopwords, store: CountStore, output: str, checkpoint: str,
+                       top_n: int = 75, label: str = LABEL, text: str = TEXT) -> DataFrame:
+    """Fold every micro-batch into ``store`` and rewrite the top terms at ``output``."""
+    maintain_counts(stream, stopwords, store, checkpoint, label, text, lambda: rescore(store, top_n).write.mode("overwrite").parquet(output))
     return stream.sparkSession.read.parquet(output)
 
 
@@ -167,8 +173,9 @@ def streaming_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_term_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """N_tc over the review stream."""
     run = new_run_folder(spark, "stream-term-category-counts")
-    counts = running_term_category_counts(_reviews_stream(spark, folder), _core(spark, folder))
-    return write_running_counts(counts, f"{run}/result", f"{run}/checkpoint")
+    store = CountStore(spark, f"{run}/store")
+    maintain_counts(_reviews_stream(spark, folder), _core(spark, folder), store, f"{run}/checkpoint")
+    return store.term_category()
 
 
 def streaming_term_selection(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from termlens.streaming.reviews import (
     maintain_selection,
     review_stream,
     running_category_counts,
-    running_term_category_counts,
+    maintain_counts,
     write_running_counts,
 )
 
@@ -63,7 +63,9 @@ def test_term_category_counts_stream(spark, tmp_path):
     schema = spark.createDataFrame([], SCHEMA).schema
     _land(spark, land, BATCHES)
     stream = review_stream(spark, land, "*.parquet", 1, schema)
-    got = write_running_counts(running_term_category_counts(stream, ["the"]), str(tmp_path / "o"), str(tmp_path / "c"))
+    store = CountStore(spark, str(tmp_path / "store"))
+    maintain_counts(stream, ["the"], store, str(tmp_path / "c"))
+    got = store.term_category()
     from termlens.operators.counts import term_category_counts
     from termlens.operators.terms import document_terms
 
