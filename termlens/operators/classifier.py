@@ -1,102 +1,94 @@
-"""A category classifier over the merged dictionary (Bernoulli naive Bayes, Spark MLlib).
-
-Each document becomes a 0/1 vector over the dictionary terms it contains;
-MLlib's naive Bayes learns, per category, how often each dictionary term
-occurs in its documents (document frequencies, the very counts the chi-square
-selection is built on) and predicts the most probable category. Training is a
-distributed aggregation; the model holds one weight per category and
-dictionary term, a size bounded by the selection.
-
-Training and prediction read the same small table: every document's
-dictionary terms, found in one tokenizing pass and written once, so the
-corpus is not tokenized once for training and again for prediction.
+"""A category classifier over the merged dictionary: naive Bayes from stored counts.
+
+The model is a table with what each dictionary term says for each category, so
+neither the dictionary nor the number of categories has to fit on the driver or
+in a task. A term speaks for a category as far as it is more frequent there than
+in all documents; counts of small categories are drawn towards the overall share.
+
+Every term also knows its best rank in any category. A dictionary of fewer terms
+per category is part of a larger one, so predictions for several sizes come from
+one pass over the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions import text as tx
-from termlens.operators.filters import present
-from termlens.session import MAX_BROADCAST_ROWS, new_run_folder, spread
+from termlens.operators.scoring import chi_square_scores
+from termlens.operators.selection import top_terms
+from termlens.session import saved, spread
 from termlens.sources.stopwords import Stopwords
 
-TERMS = "_terms"
-HAS_TEXT = "_has_text"
+#: Documents of average content that every category is filled up with.
+SMOOTHING = 20.0
 
 
-def dictionary_terms(selected: DataFrame, max_terms: int = MAX_BROADCAST_ROWS) -> list[str]:
-    """The merged dictionary as a sorted list (size checked: at most ``max_terms``)."""
-    rows = selected.select("term").distinct().limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"dictionary has more than {max_terms} terms")
-    return sorted(r["term"] for r in rows)
+@dataclass(frozen=True)
+class CategoryModel:
+    """``terms (term, rank, _category, gain)``, with a null category once per term,
+    ``categories (_category, prior, absent)`` and the commonest category."""
 
+    terms: DataFrame
+    categories: DataFrame
+    commonest: str | None
 
-def dictionary_term_sets(
-    docs: DataFrame, dictionary: Sequence[str], stopwords, text: str = "reviewText", keep: Sequence[str] = ()
-) -> DataFrame:
-    """``keep..., _has_text, _terms`` for every document whose text is not null, checkpointed.
+    def dictionary(self) -> DataFrame:
+        """Every dictionary term once, with its best ``rank``."""
+        return self.terms.where("_category IS NULL").select("term", "rank")
 
-    ``_terms`` holds the document's distinct terms that are in the
-    dictionary (a hash-set lookup per term), so rows stay small whatever
-    the text length; ``_has_text`` is false for an empty text. The table is
-    written once as Parquet below the session's shared folder, and training
-    and prediction both read that copy.
-    """
-    words = set(dictionary)
-    terms = F.coalesce(tx.distinct_terms(F.col(text), Stopwords.of(stopwords).inline), F.array().cast("array<string>"))
-    found = F.filter(terms, lambda t: t.isin(sorted(words))) if words else F.array().cast("array<string>")
-    rows = spread(docs.where(F.col(text).isNotNull())).select(
-        *keep, present(text).alias(HAS_TEXT), found.alias(TERMS)
-    )
-    path = new_run_folder(docs.sparkSession, "dictionary-terms")
-    rows.write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
-
-
-def fit_classifier(term_sets: DataFrame, dictionary: Sequence[str], label: str = "category",
-                   smoothing: float = 1.0) -> PipelineModel:
-    """Fit the classifier on the labelled rows with text of a :func:`dictionary_term_sets` table."""
-    training = term_sets.where(present(label) & F.col(HAS_TEXT))
-    vectorizer = CountVectorizerModel.from_vocabulary(list(dictionary), inputCol=TERMS, outputCol="_features",
-                                                      binary=True)
-    indexer = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc")
-    bayes = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
-                       probabilityCol="_probability", rawPredictionCol="_raw", modelType="bernoulli",
-                       smoothing=smoothing)
-    return Pipeline(stages=[vectorizer, indexer, bayes]).fit(training)
-
-
-def apply_classifier(model: PipelineModel, term_sets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``keep..., predicted_category, confidence`` for every row of a term-set table."""
-    labels = model.stages[1].labels
-    vectorizer, bayes = model.stages[0], model.stages[2]
-    scored = bayes.transform(vectorizer.transform(term_sets))
-    to_label = IndexToString(inputCol="_prediction", outputCol="predicted_category", labels=labels)
-    return to_label.transform(scored).select(
-        *keep, "predicted_category", F.array_max(vector_to_array("_probability")).alias("confidence")
-    )
 
+def learn_categories(marginals: DataFrame, category_counts: DataFrame, top_n: int, smoothing: float = SMOOTHING) -> CategoryModel:
+    """Learn from the marginals of observed pairs and ``(category, n_c)``; the dictionary has the ``top_n`` terms per category."""
+    pairs = saved(marginals, "marginals")
+    ranks = saved(top_terms(chi_square_scores(pairs), top_n).groupBy("term").agg(F.min("rank").alias("rank")), "dictionary")
+    gain = F.log(1 + F.col("n_tc") * F.col("n") / (F.lit(smoothing) * F.col("n_t")))
+    told = pairs.join(ranks, "term").select("term", "rank", F.col("category").alias("_category"), gain.alias("gain"))
+    terms = told.unionByName(ranks.select("term", "rank", F.lit(None).cast("string").alias("_category"), F.lit(0.0).alias("gain")))
+    counts = saved(category_counts.select("category", "n_c"), "categories")
+    first = counts.orderBy(F.col("n_c").desc(), "category").first()
+    categories = counts.select(
+        F.col("category").alias("_category"), F.log("n_c").alias("prior"), F.log(F.lit(smoothing) / (F.col("n_c") + smoothing)).alias("absent")
+    )
+    return CategoryModel(saved(terms, "model"), categories, first["category"] if first else None)
 
-def train_category_classifier(
-    docs: DataFrame, dictionary: list[str], stopwords, label: str = "category", text: str = "reviewText",
-    smoothing: float = 1.0,
-) -> PipelineModel:
-    """Fit the classifier on the labelled documents with text of ``docs``."""
-    return fit_classifier(dictionary_term_sets(docs, dictionary, stopwords, text, keep=(label,)), dictionary,
-                          label, smoothing)
 
+def predict_categories(
+    model: CategoryModel, docs: DataFrame, stopwords, text: str = "reviewText", keep: Sequence[str] = (), sizes: Sequence[int] | None = None
+) -> DataFrame:
+    """``keep...`` and a prediction for every row of ``docs`` whose text is not null.
 
-def predict_categories(model: PipelineModel, docs: DataFrame, stopwords, text: str = "reviewText",
-                       keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep..., predicted_category, confidence`` for every document with text."""
-    dictionary = model.stages[0].vocabulary
-    return apply_classifier(model, dictionary_term_sets(docs, dictionary, stopwords, text, keep).where(HAS_TEXT), keep)
+    The prediction is ``predicted_category`` and ``confidence``, its probability
+    among the categories that share a dictionary term with the text. A text
+    without such terms gets the commonest category and a null confidence. With
+    ``sizes`` there is one ``predicted_<size>`` for each number of terms per
+    category instead.
+    """
+    stop = Stopwords.of(stopwords)
+    rows = spread(docs.where(F.col(text).isNotNull()).select(*keep, text)).withColumn("_row", F.monotonically_increasing_id())
+    terms = rows.select(*keep, "_row", F.explode_outer(tx.distinct_terms(F.col(text), stop.inline)).alias("term"))
+    found = stop.remove_from(terms, "term").join(model.terms, "term", "left")
+    limits = {str(size): F.col("rank") <= size for size in sizes} if sizes else {"category": F.col("rank").isNotNull()}
+    sums = [F.sum(F.when(inside, F.col("gain"))).alias(f"_gain_{name}") for name, inside in limits.items()]
+    sums += [F.count_if(inside).alias(f"_terms_{name}") for name, inside in limits.items()]
+    told = found.groupBy("_row", *keep, "_category").agg(*sums).join(model.categories, "_category", "left")
+    # The rows without a category count the text's dictionary terms.
+    lists = []
+    for name in limits:
+        speaks = F.col("_category").isNotNull() & (F.col(f"_terms_{name}") > 0)
+        lists.append(F.max(F.when(F.col("_category").isNull(), F.col(f"_terms_{name}"))).alias(f"_terms_{name}"))
+        lists.append(F.collect_list(F.when(speaks, F.struct("prior", "absent", F.col(f"_gain_{name}").alias("gain"), "_category"))).alias(f"_told_{name}"))
+    scored = told.groupBy("_row", *keep).agg(*lists)
+    for name in limits:
+        n_terms = F.col(f"_terms_{name}")
+        total = F.transform(f"_told_{name}", lambda c: F.struct((c["prior"] + n_terms * c["absent"] + c["gain"]).alias("score"), c["_category"].alias("name")))
+        scored = scored.withColumn(f"_told_{name}", total).withColumn(f"_best_{name}", F.array_max(f"_told_{name}"))
+    predicted = [F.coalesce(F.col(f"_best_{name}")["name"], F.lit(model.commonest)).alias(f"predicted_{name}") for name in limits]
+    if sizes is None:
+        odds = F.aggregate("_told_category", F.lit(0.0), lambda s, c: s + F.exp(c["score"] - F.col("_best_category")["score"]))
+        predicted.append(F.when(F.size("_told_category") > 0, 1 / odds).alias("confidence"))
+    return scored.select(*keep, *predicted)

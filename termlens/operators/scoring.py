@@ -120,6 +120,12 @@ def chi_square(n: Column, n_tc: Column, n_t: Column, n_c: Column) -> Column:
     return n.cast("double") * (delta * delta) / denominator
 
 
+def is_over_represented(n="n", n_tc="n_tc", n_t="n_t", n_c="n_c") -> Column:
+    """Whether a pair is more frequent than chance: ``AD > BC``, compared exactly in 38-digit decimals."""
+    wide = [(F.col(c) if isinstance(c, str) else c).cast("decimal(19,0)") for c in (n, n_tc, n_t, n_c)]
+    return wide[0] * wide[1] > wide[2] * wide[3]
+
+
 def chi_square_scores(marginals: DataFrame, by: Sequence[str] = (), keep_marginals: bool = False) -> DataFrame:
     """Score every pair with a nonzero denominator: ``by..., category, term, chi2``.
 

@@ -1,6 +1,7 @@
-"""Held-out evaluation of the dictionary-based category classifier.
+"""Evaluation of the dictionary-based category classifier on reviews it has not learned from.
 
-The labelled corpus is split by a hash of each whole row, so the split is
+Dictionaries of several sizes are compared by learning from earlier reviews and
+predicting later ones. For the accuracy per category the labelled corpus is split by a hash of each whole row, so the split is
 the same on every run and every recomputation (a lost task reproduces its
 rows' sides exactly), and a re-delivered review always lands on the same
 side as its copies: the test part never holds a copy of a training row.
@@ -11,19 +12,15 @@ labels in one aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlens.operators.classifier import (
-    HAS_TEXT,
-    apply_classifier,
-    dictionary_term_sets,
-    dictionary_terms,
-    fit_classifier,
-)
-from termlens.operators.filters import present
+from termlens.operators.classifier import learn_categories, predict_categories
+from termlens.operators.filters import documents_with_text, labelled_documents
 from termlens.operators.selection import DEFAULT_TOP_N
-from termlens.plans.selection import select_terms
+from termlens.plans.selection import chi_square_selection
 from termlens.sources.stopwords import Stopwords
 
 #: Hash buckets of the split; ``test_share`` is rounded to whole buckets.
@@ -59,12 +56,10 @@ def held_out_accuracy(
     stop = Stopwords.of(stopwords)
     flagged = docs.withColumn("_test", held_out(docs, test_share, seed))
     train = flagged.where(~F.col("_test")).drop("_test")
-    dictionary = dictionary_terms(select_terms(train, stop, label, text, top_n))
-    # One tokenizing pass gives the dictionary terms of both parts.
-    term_sets = dictionary_term_sets(flagged, dictionary, stop, text, keep=(label, "_test"))
-    model = fit_classifier(term_sets.where(~F.col("_test")), dictionary, label)
-    test = term_sets.where(F.col("_test") & present(label) & F.col(HAS_TEXT))
-    scored = apply_classifier(model, test, keep=(label,))
+    known = chi_square_selection(train, stop, label, text, top_n)
+    model = learn_categories(known.marginals, known.category_counts, top_n)
+    test = documents_with_text(flagged.where("_test"), label, text)
+    scored = predict_categories(model, test, stop, text, keep=(label,))
     actual = F.col(label).cast("string")
     hit = (F.col("predicted_category") == actual).cast("long")
     # Each test document counts once for its own category and once for the one predicted.
@@ -89,3 +84,47 @@ def held_out_accuracy(
         "predicted",
         (F.col("correct") / F.when(F.col("predicted") > 0, F.col("predicted"))).alias("precision"),
     )
+
+
+def dictionary_size_comparison(
+    docs: DataFrame,
+    stopwords,
+    split_at: int,
+    sizes: Sequence[int] = (10, 25, 75, 200),
+    label: str = "category",
+    text: str = "reviewText",
+    time: str = "unixReviewTime",
+) -> DataFrame:
+    """How well dictionaries with different numbers of terms per category classify later reviews.
+
+    Dictionary and classifier come from the labelled reviews before ``split_at``
+    (Unix seconds), and predict the labelled reviews with text from then on. The
+    corpus is scored once for the largest size, which holds all smaller ones, and
+    one pass over the later reviews predicts for all. Columns ``top_n,
+    dictionary_terms, train_reviews, test_reviews, accuracy, baseline``, the last
+    being the share of the commonest earlier category; both are null if there are no
+    earlier or no later reviews.
+    """
+    stop = Stopwords.of(stopwords)
+    earlier = labelled_documents(docs.where(F.col(time) < split_at), label)
+    later = documents_with_text(docs.where(F.col(time) >= split_at), label, text)
+    known = chi_square_selection(earlier, stop, label, text, max(sizes))
+    model = learn_categories(known.marginals, known.category_counts, max(sizes))
+    terms = model.dictionary().agg(*[F.count_if(F.col("rank") <= size).alias(str(size)) for size in sizes]).first()
+    trained = known.category_counts.agg(F.coalesce(F.sum("n_c"), F.lit(0))).first()[0]
+    own = F.col(label).cast("string")
+    guessed = predict_categories(model, later, stop, text, keep=(label,), sizes=sizes)
+    hits = [F.avg((F.col(f"predicted_{size}") == own).cast("double")).alias(f"accuracy_{size}") for size in sizes]
+    tested = guessed.agg(F.count("*").alias("test_reviews"), F.avg((own == F.lit(model.commonest)).cast("double")).alias("baseline"), *hits)
+    rows = [
+        F.struct(
+            F.lit(size).alias("top_n"),
+            F.lit(terms[str(size)]).cast("long").alias("dictionary_terms"),
+            F.lit(trained).cast("long").alias("train_reviews"),
+            "test_reviews",
+            F.col(f"accuracy_{size}").alias("accuracy"),
+            "baseline",
+        )
+        for size in sizes
+    ]
+    return tested.select(F.inline(F.array(*rows)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termlens.functions import text as tx
-from termlens.operators import approx, classifier, report, scoring, terms
+from termlens.operators import approx, classifier, phrases, report, scoring, significance, terms, vectors
 from termlens.operators import counts as cnt
 from termlens.operators import filters as flt
 from termlens.operators import selection as sel_ops
@@ -21,7 +21,8 @@ from termlens.operators.selection import top_terms
 from termlens.plans import classification
 from termlens.plans.selection import chi_square_selection
 from termlens.plans.selection import select_terms as select
-from termlens.session import new_run_folder, shared_folder, spread
+from termlens.session import new_run_folder, spread
+from termlens.session import saved as keep_scores
 from termlens.sources import counts as saved
 from termlens.sources.stopwords import Stopwords, list_words, stopword_list, stopword_sets
 from termlens.sources.tables import read_table
@@ -164,10 +165,7 @@ def _ranked_with_direction(marginals: DataFrame, top_n: int = TOP_N) -> DataFram
     scored = scoring.chi_square_scores(marginals, keep_marginals=True)
     ranked = top_terms(scored, top_n, keep=["n_tc", "n_t", "n_c", "n"])
     cells = add_cells(ranked)
-    # AD > BC, i.e. N*N_tc > N_t*N_c, compared exactly in 38-digit decimals.
-    wide = {c: F.col(c).cast("decimal(20,0)") for c in ("n", "n_tc", "n_t", "n_c")}
-    over = (wide["n"] * wide["n_tc"]) > (wide["n_t"] * wide["n_c"])
-    return cells.select("category", "rank", "term", "chi2", "a", "b", "c", "d", over.alias("over_represented"))
+    return cells.select("category", "rank", "term", "chi2", "a", "b", "c", "d", scoring.is_over_represented().alias("over_represented"))
 
 
 def category_doc_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,26 +297,22 @@ def select_terms_per_stopword_list(spark: SparkSession, folder: str) -> DataFram
 
     Stopwords only remove terms: they change neither N nor N_c nor the N_t of
     the remaining terms, so a pair's score is the same under every list. The
-    corpus is therefore scored once without stopwords; per category the best
-    ``top_n + k`` pairs are kept, ``k`` being the size of the largest list,
-    which is enough for any list to still find its ``top_n`` terms after
-    removing its own words. That small table is checkpointed, and each list
-    filters and ranks it. All lists are loaded in one job.
+    corpus is therefore scored once without stopwords. Candidates are the best
+    ``top_n`` pairs of each category whose terms are in no list, which no list
+    can remove, and all pairs whose terms are in some list, which are few. Each
+    list then filters and ranks the saved candidates.
     """
     lists = stopword_sets(read_table(spark, folder, "stopword_lists"))
     inline = {name: stop for name, stop in lists.items() if stop.frame is None}
     runs = []
     if inline:
-        widest = max(len(s.inline) for s in inline.values())
-        scores = chi_square_selection(reviews(spark, folder), (), LABEL, TEXT, TOP_N).scores
-        # The candidates (categories x (top_n + k) rows) are saved once to the
-        # shared checkpoint folder, so every list ranks the saved copy instead
-        # of scoring the corpus again.
-        shared_folder(spark)
-        candidates = top_terms(scores, TOP_N + widest).checkpoint()
+        listed = F.col("term").isin(sorted({word for stop in inline.values() for word in stop.inline}))
+        scores = keep_scores(chi_square_selection(reviews(spark, folder), (), LABEL, TEXT, TOP_N).scores, "scores")
+        best = top_terms(scores.where(~listed), TOP_N).drop("rank")
+        candidates = keep_scores(best.unionByName(scores.where(listed).select(best.columns)), "candidates")
         for name, stop in inline.items():
             kept = candidates.where(~F.col("term").isin(list(stop.inline))) if stop.inline else candidates
-            ranked = top_terms(kept.drop("rank"), TOP_N)
+            ranked = top_terms(kept, TOP_N)
             runs.append(ranked.select(F.lit(name).alias("list_name"), "category", "rank", "term", "chi2"))
     for name, stop in lists.items():
         if stop.frame is not None:
@@ -438,17 +432,15 @@ def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted category of every review with text, from its merged-dictionary terms.
 
-    The dictionary is the union of the 75 selected terms per category; a
-    Bernoulli naive Bayes model is trained on the labelled reviews with text
-    and applied to all reviews with text (labelled or not). One tokenizing
-    pass finds every review's dictionary terms for both.
+    The dictionary is the union of the 75 selected terms per category; the model
+    learns from the labelled reviews and is applied to all reviews with text,
+    labelled or not.
     """
     stop = core_stopwords(spark, folder)
-    dictionary = classifier.dictionary_terms(_selection(spark, folder).selected)
-    keep = ("reviewerID", "asin", "unixReviewTime", LABEL)
-    term_sets = classifier.dictionary_term_sets(reviews(spark, folder), dictionary, stop, TEXT, keep)
-    model = classifier.fit_classifier(term_sets, dictionary, LABEL)
-    return classifier.apply_classifier(model, term_sets.where(classifier.HAS_TEXT), keep)
+    known = _selection(spark, folder)
+    model = classifier.learn_categories(known.marginals, known.category_counts, TOP_N)
+    texts = reviews(spark, folder).where(flt.present(TEXT))
+    return classifier.predict_categories(model, texts, stop, TEXT, ("reviewerID", "asin", "unixReviewTime", LABEL))
 
 
 def category_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -458,3 +450,27 @@ def category_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     dictionary and the model come from the rest.
     """
     return classification.held_out_accuracy(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT, TOP_N)
+
+
+def compare_dictionary_sizes(spark: SparkSession, folder: str, split_at: int = 1_388_534_400) -> DataFrame:
+    """How well dictionaries of 10, 25, 75 and 200 terms per category, from reviews before 2014, classify later ones."""
+    return classification.dictionary_size_comparison(reviews(spark, folder), core_stopwords(spark, folder), split_at)
+
+
+# ---------------------------------------------------------------- significance, phrases and vectors
+
+
+def significant_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """All terms significantly associated with a category, at a false discovery rate of 5 percent."""
+    return significance.significant_terms(_selection(spark, folder).marginals)
+
+
+def find_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring words of the review texts that occur together more often than chance."""
+    return phrases.find_phrases(reviews(spark, folder), core_stopwords(spark, folder), TEXT)
+
+
+def review_term_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct review text as weighted terms of the merged dictionary."""
+    dictionary = vectors.dictionary_weights(_selection(spark, folder).marginals, TOP_N)
+    return vectors.term_vectors(reviews(spark, folder), dictionary, core_stopwords(spark, folder), TEXT)

@@ -265,5 +265,5 @@ TERM_CATEGORY_COUNTS_WITH_TOTALS_SQL = selection_sql(
 #: Terms in at least 0.75% of labelled reviews (exact below the sampling size).
 APPROX_FREQUENT_TERMS_SQL = selection_sql(
     """, nt AS (SELECT term, sum(n_tc) AS n_t FROM tc GROUP BY term)
-SELECT term, CAST(n_t AS DOUBLE) AS approx_n_t FROM nt WHERE n_t >= 0.0075 * (SELECT n FROM total)"""
+SELECT term, CAST(n_t AS DOUBLE) AS approx_n_t FROM nt WHERE n_t >= 0.01 * (SELECT n FROM total)"""
 )
