@@ -80,36 +80,57 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
 
 def mixtures(model: LanguageModel, n_rows: int, row: np.ndarray, bucket: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """The proportion of every language in every text; each text has as many languages as pay their penalty."""
-    likelihood = model.likelihood[bucket]
+    """The proportion of every language in every text; each text has as many languages as pay their penalty.
+
+    Nearly every text is in one language. A text is fitted further only while some
+    mixture could still be likelier than its best one so far.
+    """
+    n_languages = len(model.names)
     size = np.maximum(np.bincount(row, count, n_rows), 1)
+    # Letter groups overlap, so a language must pay for more than one free number.
+    penalty = 3 * np.log(size + 1)
+    logs = np.log(model.likelihood)
+    alone = np.stack([np.bincount(row, count * logs[bucket, k], n_rows) for k in range(n_languages)], axis=1)
+    best = np.eye(n_languages)[alone.argmax(axis=1)]
+    best_value = alone.max(axis=1) - penalty
+
+    # The texts that are still open: their numbers, proportions and letter groups.
+    texts, shares = np.arange(n_rows), 0.9 * best + 0.1 / n_languages
+    likelihood = model.likelihood[bucket]
 
-    def fit(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        for _ in range(STEPS):
-            parts = shares[row] * likelihood
-            parts *= (count / parts.sum(axis=1))[:, None]
-            shares = np.stack([np.bincount(row, part, n_rows) for part in parts.T], axis=1) / size[:, None]
-            shares[size == 1] = 1 / len(model.names)
-        return shares, np.bincount(row, count * np.log((shares[row] * likelihood).sum(axis=1)), n_rows)
-
-    full, value = fit(np.full((n_rows, len(model.names)), 1 / len(model.names)))
-    # No mixture is likelier than this: the logarithm is concave, and the steepest language bounds the rise.
-    weight = count / (full[row] * likelihood).sum(axis=1)
-    steepest = np.max([np.bincount(row, weight * part, n_rows) for part in likelihood.T], axis=0)
-    bound = value + size * np.log(np.maximum(steepest / size, 1))
-    order = np.argsort(-full, axis=1, kind="stable")
-    best, best_value = np.zeros_like(full), np.full(n_rows, -np.inf)
-    for n_languages in range(1, len(model.names) + 1):
-        # Letter groups overlap, so a language must pay for more than one free number.
-        penalty = 3 * n_languages * np.log(size + 1)
-        if (bound - penalty <= best_value).all():
+    def close(is_open: np.ndarray) -> None:
+        nonlocal texts, shares, row, count, likelihood
+        inside = is_open[row]
+        row, count, likelihood = (np.cumsum(is_open) - 1)[row[inside]], count[inside], likelihood[inside]
+        texts, shares = texts[is_open], shares[is_open]
+
+    def fit(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One step: better proportions, and the value and the largest slope of the given ones."""
+        total = np.einsum("ij,ij->i", shares[row], likelihood)
+        weight = count / total
+        slope = np.stack([np.bincount(row, weight * part, len(texts)) for part in likelihood.T], axis=1)
+        return shares * slope / size[texts][:, None], np.bincount(row, count * np.log(total), len(texts)), slope.max(axis=1)
+
+    bound = np.full(n_rows, np.inf)
+    for _ in range(STEPS):
+        better, value, steepest = fit(shares)
+        # No mixture is likelier than this: the logarithm is concave, and the steepest language bounds the rise.
+        bound[texts] = value + size[texts] * np.log(np.maximum(steepest / size[texts], 1))
+        shares = better
+        close(bound[texts] - 2 * penalty[texts] > best_value[texts])
+        if not len(texts):
+            return best
+    for n in range(2, n_languages + 1):
+        close(bound[texts] - n * penalty[texts] > best_value[texts])
+        if not len(texts):
             break
-        start = np.zeros_like(full)
-        np.put_along_axis(start, order[:, :n_languages], 1 / n_languages, axis=1)
-        shares, value = fit(start) if n_languages > 1 else (start, np.bincount(row, count * np.log((start[row] * likelihood).sum(axis=1)), n_rows))
-        value = value - penalty
-        better = value > best_value
-        best[better], best_value[better] = shares[better], value[better]
+        start = np.zeros_like(shares)
+        np.put_along_axis(start, np.argsort(-shares, axis=1, kind="stable")[:, :n], 1 / n, axis=1)
+        for _ in range(STEPS):
+            start, value, _ = fit(start)
+        value = fit(start)[1] - n * penalty[texts]
+        found = value > best_value[texts]
+        best[texts[found]], best_value[texts[found]] = start[found], value[found]
     return best
 
 
