@@ -23,6 +23,8 @@ from termlens.sources.tables import read_table
 
 #: The public vocabulary that the corpus jobs use, in the folder ``TOKENIZER_DIR``.
 MODEL_FILE = "piece_bpe_32k.model"
+#: Tokens decoded at once; a longer text is a block of its own.
+BLOCK_TOKENS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,11 @@ class Vocabulary:
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
-    """Read pieces and scores from a SentencePiece model with byte fallback.
+    """Read pieces and log scores from a SentencePiece model with byte fallback.
 
-    The scores are taken as they stand in the file.
+    Some files hold ranks instead (0, -1, -2, ...), by which pieces were merged. The
+    most frequent ones come first there, so by Zipf's law a piece's probability is
+    taken as inversely proportional to its rank.
     """
     model = SentencePieceProcessor(model_file=model_file)
     ids = range(len(model))
@@ -68,7 +72,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         base,
         check,
         piece,
-        np.array([model.get_score(i) for i in ids]),
+        _log_scores(np.array([model.get_score(i) for i in ids])),
         byte_ids,
         np.frombuffer(b"".join(texts), np.uint8),
         np.append(0, np.cumsum([len(t) for t in texts])),
@@ -76,6 +80,13 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     )
 
 
+def _log_scores(scores: np.ndarray) -> np.ndarray:
+    if scores.min() > -1000:  # no rank list: the logarithm of a probability is never so low
+        return scores
+    shares = 1 / (1 - scores)
+    return np.log(shares / shares.sum())
+
+
 def _double_array(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     children: dict[bytes, set[int]] = {b"": set()}
     for text in pieces:
@@ -221,8 +232,15 @@ def piece_coder(spark: SparkSession, vocabulary: Vocabulary) -> tuple[Callable[[
         return pa.ListArray.from_arrays(pa.array(bounds, mask=np.append(texts.is_null().to_numpy(zero_copy_only=False), False)), np.concatenate(parts))
 
     def decode(tokens: pa.Array) -> pa.Array:
-        filled = tokens.fill_null([]) if tokens.null_count else tokens
-        texts = decode_tokens(shared.value, filled.flatten().fill_null(-1).to_numpy(), np.append(0, np.cumsum(filled.value_lengths().to_numpy())))
+        lengths = tokens.value_lengths().fill_null(0).to_numpy()
+        ends = np.append(0, np.cumsum(lengths))
+        ids = tokens.flatten()  # without the null lists
+        texts: list[str] = []
+        while len(texts) < len(tokens):
+            first = len(texts)
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_TOKENS, "right")) - 1)
+            own = ids.slice(ends[first], ends[last] - ends[first]).fill_null(-1).to_numpy()
+            texts += decode_tokens(shared.value, own, ends[first : last + 1] - ends[first])
         return pa.array(texts, pa.string(), mask=tokens.is_null().to_numpy(zero_copy_only=False))
 
     return F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string")
