@@ -29,12 +29,16 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with passages of 25 words or more left only in the first document that has them.
+    """The documents with passages of 25 words or more left only in the first document that has them.
 
-    A document that loses all its lines stays with an empty text; ``n_chars`` follows the text.
+    A document that loses all its words goes, such as an exact copy; ``n_chars`` follows the text.
     """
-    cleaned = without_repeated_passages(docs)
-    return cleaned.withColumn("n_chars", F.when(F.size("earlier_docs") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    # All columns travel in one, so that none clashes with those that are added.
+    cleaned = without_repeated_passages(docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text"))
+    is_cut = F.size("earlier_docs") > 0
+    new = {"text": F.col("text"), "n_chars": F.when(is_cut, F.length("text").cast("long")).otherwise(F.col("doc.n_chars"))}
+    left = cleaned.where(~is_cut | F.col("text").rlike(r"\S"))
+    return left.select([new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,19 +47,22 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Rows are judged one by one, also those that share an id: of equal texts one stays, and a text of
     its own stays whatever the others are. Texts without words and rows without an id are no duplicates.
     """
-    numbered = saved(docs.withColumn("row", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.monotonically_increasing_id().alias("n")))), "rows")
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.monotonically_increasing_id().alias("n")))
+    numbered = saved(docs.select(F.struct(*docs.columns).alias("doc"), "text", row.alias("row")), "rows")
     dropped = near_duplicate_groups(numbered, "row").where("NOT kept").select("row")
-    return numbered.join(dropped, "row", "left_anti").select(docs.columns)
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no passage of a benchmark item."""
-    hits = benchmark_hits(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    return docs.join(hits.select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold no passage of a benchmark item, whatever their ids."""
+    digest = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    texts = docs.select(F.struct(*docs.columns).alias("doc"), "text", digest.alias("digest"))
+    hits = benchmark_hits(texts, read_table(spark, sf_dir, "benchmark"), "digest").where("n_hit > 0")
+    return texts.join(hits.select("digest").distinct(), "digest", "left_anti").select("doc.*")
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All columns of the documents with ``token_ids`` of the text; a null text has null."""
+    """All columns of the documents with ``token_ids`` of the text, in place of a column of that name; a null text has null."""
     encode, _ = piece_coder(spark, load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)))
     return docs.withColumn("token_ids", encode("text"))
 
