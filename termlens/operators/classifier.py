@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions import text as tx
+from termlens.operators.filters import present
 from termlens.operators.scoring import chi_square_scores
 from termlens.operators.selection import top_terms
 from termlens.session import saved, spread
@@ -60,7 +61,7 @@ def learn_categories(marginals: DataFrame, category_counts: DataFrame, top_n: in
 def predict_categories(
     model: CategoryModel, docs: DataFrame, stopwords, text: str = "reviewText", keep: Sequence[str] = (), sizes: Sequence[int] | None = None
 ) -> DataFrame:
-    """``keep...`` and a prediction for every row of ``docs`` whose text is not null.
+    """``keep...`` and a prediction for every row of ``docs`` with text.
 
     The prediction is ``predicted_category`` and ``confidence``, its probability
     among the categories that share a dictionary term with the text. A text
@@ -69,7 +70,7 @@ def predict_categories(
     category instead.
     """
     stop = Stopwords.of(stopwords)
-    rows = spread(docs.where(F.col(text).isNotNull()).select(*keep, text)).withColumn("_row", F.monotonically_increasing_id())
+    rows = spread(docs.where(present(text)).select(*keep, text)).withColumn("_row", F.monotonically_increasing_id())
     terms = rows.select(*keep, "_row", F.explode_outer(tx.distinct_terms(F.col(text), stop.inline)).alias("term"))
     found = stop.remove_from(terms, "term").join(model.terms, "term", "left")
     limits = {str(size): F.col("rank") <= size for size in sizes} if sizes else {"category": F.col("rank").isNotNull()}

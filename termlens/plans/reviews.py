@@ -439,8 +439,7 @@ def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     stop = core_stopwords(spark, folder)
     known = _selection(spark, folder)
     model = classifier.learn_categories(known.marginals, known.category_counts, TOP_N)
-    texts = reviews(spark, folder).where(flt.present(TEXT))
-    return classifier.predict_categories(model, texts, stop, TEXT, ("reviewerID", "asin", "unixReviewTime", LABEL))
+    return classifier.predict_categories(model, reviews(spark, folder), stop, TEXT, ("reviewerID", "asin", "unixReviewTime", LABEL))
 
 
 def category_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,11 @@ import random
 from pyspark.sql import functions as F
 
 from termlens.operators.approx import approx_frequent_terms, approx_select_terms, approx_vocabulary_sizes
-from termlens.operators.classifier import predict_categories, train_category_classifier
+from termlens.operators.classifier import learn_categories, predict_categories
 from termlens.operators.counts import term_doc_counts, term_category_counts
 from termlens.operators.terms import document_terms
 from termlens.plans import reviews
-from termlens.plans.selection import select_terms
+from termlens.plans.selection import chi_square_selection, select_terms
 
 from helpers import normalise
 
@@ -75,8 +75,8 @@ def test_classifier_held_out_accuracy(spark):
         rows.append((i, cat, " ".join(words)))
     docs = spark.createDataFrame(rows, "id long, category string, reviewText string")
     train, test = docs.where(F.col("id") % 5 != 0), docs.where(F.col("id") % 5 == 0)
-    dictionary = sorted({r.term for r in select_terms(train, [], top_n=5).collect()})
-    model = train_category_classifier(train, dictionary, [])
+    known = chi_square_selection(train, [], top_n=5)
+    model = learn_categories(known.marginals, known.category_counts, 5)
     without_text = spark.createDataFrame([(1, "alpha", ""), (2, "alpha", None)], test.schema)
     pred = predict_categories(model, test.unionAll(without_text), [], keep=("category",)).collect()
     assert len(pred) == test.count()
