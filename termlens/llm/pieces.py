@@ -243,7 +243,8 @@ def piece_coder(spark: SparkSession, vocabulary: Vocabulary) -> tuple[Callable[[
             texts += decode_tokens(shared.value, own, ends[first : last + 1] - ends[first])
         return pa.array(texts, pa.string(), mask=tokens.is_null().to_numpy(zero_copy_only=False))
 
-    return F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string")
+    # Called nondeterministic, so that Spark doesn't encode again for each use of the result.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic(), F.arrow_udf(decode, "string")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, model_file: str | None = None) -> DataFrame:
