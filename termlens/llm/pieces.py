@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -213,6 +214,30 @@ def decode_tokens(vocabulary: Vocabulary, ids: np.ndarray, bounds: np.ndarray) -
     return [data[a + data.startswith(b" ", a, b) : b].decode(errors="replace") for a, b in zip(ends, ends[1:])]
 
 
+def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
+    """The token ids of every text; a null stays null."""
+    parts, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for _, data, offsets in text_blocks(texts):
+        ids, bounds = encode_block(vocabulary, data, offsets)
+        parts.append(ids)
+        sizes.append(np.diff(bounds))
+    bounds = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds, mask=np.append(texts.is_null().to_numpy(zero_copy_only=False), False)), np.concatenate(parts))
+
+
+def decode_lists(vocabulary: Vocabulary, tokens: pa.ListArray) -> pa.Array:
+    """The text of every list of token ids; a null stays null."""
+    ends = np.append(0, np.cumsum(tokens.value_lengths().fill_null(0).to_numpy()))
+    ids = tokens.flatten()  # without the null lists
+    texts: list[str] = []
+    while len(texts) < len(tokens):
+        first = len(texts)
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_TOKENS, "right")) - 1)
+        own = ids.slice(ends[first], ends[last] - ends[first]).fill_null(-1).to_numpy()
+        texts += decode_tokens(vocabulary, own, ends[first : last + 1] - ends[first])
+    return pa.array(texts, pa.string(), mask=tokens.is_null().to_numpy(zero_copy_only=False))
+
+
 def piece_coder(spark: SparkSession, vocabulary: Vocabulary) -> tuple[Callable[[Column | str], Column], Callable[[Column | str], Column]]:
     """Column functions to encode texts to token ids and to decode them.
 
@@ -223,37 +248,26 @@ def piece_coder(spark: SparkSession, vocabulary: Vocabulary) -> tuple[Callable[[
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(texts: pa.Array) -> pa.Array:
-        parts, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for _, data, offsets in text_blocks(texts):
-            ids, bounds = encode_block(shared.value, data, offsets)
-            parts.append(ids)
-            sizes.append(np.diff(bounds))
-        bounds = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds, mask=np.append(texts.is_null().to_numpy(zero_copy_only=False), False)), np.concatenate(parts))
+        return encode_texts(shared.value, texts)
 
     def decode(tokens: pa.Array) -> pa.Array:
-        lengths = tokens.value_lengths().fill_null(0).to_numpy()
-        ends = np.append(0, np.cumsum(lengths))
-        ids = tokens.flatten()  # without the null lists
-        texts: list[str] = []
-        while len(texts) < len(tokens):
-            first = len(texts)
-            last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_TOKENS, "right")) - 1)
-            own = ids.slice(ends[first], ends[last] - ends[first]).fill_null(-1).to_numpy()
-            texts += decode_tokens(shared.value, own, ends[first : last + 1] - ends[first])
-        return pa.array(texts, pa.string(), mask=tokens.is_null().to_numpy(zero_copy_only=False))
+        return decode_lists(shared.value, tokens)
 
-    # Called nondeterministic, so that Spark doesn't encode again for each use of the result.
-    return F.arrow_udf(encode, "array<int>").asNondeterministic(), F.arrow_udf(decode, "string")
+    return F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, model_file: str | None = None) -> DataFrame:
     """Every corpus document as token ids, checked by decoding them again."""
-    encode, decode = piece_coder(spark, load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)))
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", encode("text").alias("token_ids"))
-    return docs.select(
-        "doc_id",
-        "token_ids",
-        F.coalesce(F.size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        decode("token_ids").eqNullSafe(F.col("text")).alias("is_exact"),
-    )
+    shared = spark.sparkContext.broadcast(load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)))
+
+    def code(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(shared.value, texts)
+        back = decode_lists(shared.value, ids)
+        # Only null texts compare as null, and they come back as such.
+        return pa.StructArray.from_arrays([ids, pc.equal(back.cast(texts.type), texts).fill_null(True)], ["token_ids", "is_exact"])
+
+    # Both ways in one function, called nondeterministic so that Spark runs it once for all its uses.
+    coded = F.arrow_udf(code, "struct<token_ids: array<int>, is_exact: boolean>").asNondeterministic()
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", coded("text").alias("coded"))
+    n_tokens = F.coalesce(F.size("coded.token_ids"), F.lit(0)).cast("long")
+    return docs.select("doc_id", "coded.token_ids", n_tokens.alias("n_tokens"), "coded.is_exact")
