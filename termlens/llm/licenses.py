@@ -1,9 +1,14 @@
-"""License notices in texts, found by their shingles and confirmed by exact containment.
-
-Every word shingle of a text is looked up among those of all notices, so no notice
-is missed by chance. A notice is reported where enough of its own shingles stand
-together around one that was found. All of it is one column expression, so texts
-never leave the JVM and are never shuffled.
+"""License notices in texts, retrieved by MinHash bands and confirmed by exact containment.
+
+A text's word shingles are read in overlapping windows of four. In every band a
+window has the smallest of its shingles' hashes as its key, and a window that shares
+a key with a window of a notice is looked at closely: the notice is reported where
+enough of its own shingles stand around it. Each shingle lies in two windows, so even
+a notice of a single shingle among strange words has a chance of 1/3 per band (it must
+be the smallest of four on either side), and 20 bands miss it in 0.03 percent of
+cases at most. An exact copy of a notice of five or more shingles is always retrieved, as
+it holds a whole window. All of it is one column expression, so texts never leave the
+JVM and are never shuffled.
 """
 
 from __future__ import annotations
@@ -41,6 +46,8 @@ NOTICES = [
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
 ]
 SHINGLE = 5
+#: Shingles of a window, the step from one window to the next, and the keys of each.
+WINDOW, STEP, BANDS = 4, 2, 20
 
 
 def _shingles(text: Column) -> Column:
@@ -50,34 +57,51 @@ def _shingles(text: Column) -> Column:
     return F.filter(hashed[0], lambda h: h.isNotNull())
 
 
+def _window_keys(shingles: Column, step: int, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(keys, start)`` for every window of ``shingles``; the first window starts ``STEP`` places before them.
+
+    Places outside repeat the nearest shingle, which adds nothing to a window's set.
+    """
+    around = F.concat(F.array_repeat(F.get(shingles, F.lit(0)), STEP), shingles, F.array_repeat(F.get(shingles, F.size(shingles) - 1), WINDOW - 1))
+
+    def keys(s: Column, start: Column) -> Column:
+        return F.array(*(F.least(*(F.xxhash64(F.get(s, start + k), F.lit(band)) for k in range(WINDOW))) for band in range(BANDS)))
+
+    def windows(s: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(s) - WINDOW, F.lit(step)), lambda start: use(keys(s, start), start - STEP))
+
+    return F.when(F.size(shingles) > 0, F.transform(F.array(around), windows)[0])
+
+
 def find_licenses(
     docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text", percent: int = 80
 ) -> DataFrame:
     """``(id, licenses)`` for every row: the distinct names of the licenses whose notices stand in the text, in order.
 
     A notice counts where at least ``percent`` of its distinct five-word
-    shingles stand within its own length around one of them. Words are runs of
+    shingles stand within its own length around a window that shares a key with it. Words are runs of
     ASCII letters and digits in any case. Notices of fewer than five words are
     refused. Null and empty texts have no licenses; ids may be null or repeated.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(notices, "name string, notice string").select("name", _shingles(F.col("notice")).alias("s")).collect()
+    known = spark.createDataFrame(notices, "name string, notice string").select("name", _shingles(F.col("notice")).alias("s"))
+    known = known.select("name", "s", F.flatten(_window_keys(F.col("s"), 1, lambda keys, _: keys)).alias("keys")).collect()
     if any(not notice.s for notice in known):
         raise ValueError(f"a notice needs {SHINGLE} words or more")
-    of_notices = sorted({h for notice in known for h in notice.s})
+    of_notices = sorted({key for notice in known for key in notice["keys"]})
 
-    rows = docs.select(F.col(id_col).alias("id"), _shingles(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))
     shingles = F.col("s")
-    places = F.transform(shingles, lambda h, i: F.when(h.isin(of_notices), F.struct(i.alias("at"), h.alias("h"))))
+    rows = docs.select(F.col(id_col).alias("id"), _shingles(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))
+    places = _window_keys(shingles, STEP, lambda keys, start: F.when(F.exists(keys, lambda key: key.isin(of_notices)), start))
     rows = rows.select("id", "s", F.array_compact(places).alias("hits"))
 
     def stands_here(notice: Row) -> Callable[[Column], Column]:
         own, size = sorted(set(notice.s)), len(notice.s)
 
-        def test(hit: Column) -> Column:
-            first = F.greatest(hit["at"] - size, F.lit(0))
-            near = F.slice(shingles, first + 1, hit["at"] + 1 + size - first)
-            return hit["h"].isin(own) & (F.size(F.array_intersect(near, F.array(*map(F.lit, own)))) * 100 >= percent * len(own))
+        def test(at: Column) -> Column:
+            first = F.greatest(at - size, F.lit(0))
+            near = F.slice(shingles, first + 1, at + WINDOW + size - first)
+            return F.size(F.array_intersect(near, F.array(*map(F.lit, own)))) * 100 >= percent * len(own)
 
         return test
 

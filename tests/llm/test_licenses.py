@@ -26,10 +26,13 @@ def test_notices_are_found_anywhere(spark):
         find_licenses(docs, [("x", "too short")])
 
 
-def test_short_notices_are_never_missed(spark):
-    notices = [(f"n{i:02}", " ".join(f"w{i}x{k}" for k in range(5))) for i in range(40)]
-    docs = spark.createDataFrame([(1, " and then some other words follow ".join(n for _, n in notices))], "doc_id int, text string")
-    assert find_licenses(docs, notices).first().licenses == [name for name, _ in notices]
+def test_short_notices_are_hardly_ever_missed(spark):
+    # A single shingle each, among 1,000 different surroundings.
+    notices = [(f"n{i}", " ".join(f"w{i}x{k}" for k in range(5))) for i in range(10)]
+    rows = [(i, " ".join([*(f"a{i}b{k}" for k in range(5 + i % 7)), notices[i % 10][1], *(f"c{i}d{k}" for k in range(12))])) for i in range(1000)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id int, text string"), notices).collect()
+    assert all(r.licenses in ([], [f"n{r.doc_id % 10}"]) for r in found)
+    assert sum(bool(r.licenses) for r in found) >= 998
 
 
 def test_headers_of_common_licenses(spark):
