@@ -118,6 +118,12 @@ def _fold(text: Column, digits: str = "") -> Column:
     return F.when(F.length(quick) == F.length(low), quick).otherwise(full)
 
 
+def strip_space(text: Column) -> Column:
+    """The text without white space at its ends, as the tokenizer knows white space."""
+    space = f"[{_WHITESPACE_CLASS}]"
+    return F.regexp_replace(text, f"^{space}++|(?<!{space}){space}++$", "")
+
+
 def split_tokens(folded: Column) -> Column:
     """Cut a (folded) string at every maximal run of delimiters.
 

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from termlens.operators.classifier import learn_categories, predict_categories
 from termlens.operators.filters import documents_with_text, labelled_documents
 from termlens.operators.selection import DEFAULT_TOP_N
+from termlens.operators.terms import with_tokens
 from termlens.plans.selection import chi_square_selection
+from termlens.session import saved, spread
 from termlens.sources.stopwords import Stopwords
 
 #: Hash buckets of the split; ``test_share`` is rounded to whole buckets.
@@ -128,3 +130,31 @@ def dictionary_size_comparison(
         for size in sizes
     ]
     return tested.select(F.inline(F.array(*rows)))
+
+
+def mislabelled_documents(
+    docs: DataFrame, stopwords, label: str = "category", text: str = "reviewText", top_n: int = DEFAULT_TOP_N, parts: int = 2
+) -> DataFrame:
+    """``label, text, suggested_category, score`` for texts that speak for another category than their label.
+
+    The texts are dealt to ``parts`` by a hash, copies together. Dictionary and
+    classifier for one part come from the labelled documents of the others, so no
+    text has a say in its own suggestion. ``score`` is the suggestion's probability,
+    and 0 for a text without dictionary terms, which gets the commonest category.
+    Each text is judged once, whatever its labels; texts without terms are left out.
+    """
+    stop = Stopwords.of(stopwords)
+    part = F.pmod(F.xxhash64(F.lit("part"), F.col(text)), F.lit(parts))
+    labelled = labelled_documents(docs, label).select(label, text)
+    found = documents_with_text(labelled, label, text).distinct().withColumn("_text_id", F.sha2(text, 256))
+    found = saved(found, "labelled-texts")
+    texts = with_tokens(spread(found.select("_text_id", text)), text, stop, "_terms").where(F.size("_terms") > 0)
+    texts = saved(texts.groupBy("_text_id").agg(F.first(text).alias(text)), "texts")
+    suggestions = None
+    for own in range(parts):
+        known = chi_square_selection(labelled.where(part != own), stop, label, text, top_n)
+        model = learn_categories(known.marginals, known.category_counts, top_n)
+        judged = predict_categories(model, texts.where(part == own), stop, text, keep=("_text_id",))
+        suggestions = judged if suggestions is None else suggestions.unionByName(judged)
+    both = found.join(suggestions, "_text_id").where(F.col("predicted_category") != F.col(label))
+    return both.select(label, text, F.col("predicted_category").alias("suggested_category"), F.coalesce("confidence", F.lit(0.0)).alias("score"))

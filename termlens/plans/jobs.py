@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.operators.counts import category_doc_counts
+from termlens.operators.labels import repair_labels
 from termlens.operators.report import report_lines, write_report
+from termlens.operators.sampling import sample_groups
 from termlens.operators.selection import DEFAULT_TOP_N, top_term_lists
 from termlens.operators.terms import word_counts
 from termlens.plans.selection import select_terms
-from termlens.session import new_run_folder, spread
+from termlens.session import new_run_folder, saved, spread
 from termlens.sources.counts import load_category_counts, save_category_counts
-from termlens.sources.reviews import parse_review_lines, parse_typed_reviews, read_review_files
+from termlens.sources.reviews import parse_review_lines, parse_typed_reviews, read_review_files, with_line_group
 from termlens.sources.stopwords import Stopwords, stopword_file_lines
 from termlens.sources.tables import read_table
 
@@ -139,3 +141,38 @@ def load_reviews_job(spark: SparkSession, folder: str, path: str | None = None)
     Without ``path`` a fresh folder below the session's shared folder is used.
     """
     return load_reviews(read_table(spark, folder, "review_lines"), path or new_run_folder(spark, "reviews"))[0]
+
+
+def draw_devset(lines: DataFrame, path: str, share: float = 0.01, seed: int = 42) -> DataFrame:
+    """Draw a ``share`` of each category's raw lines, rounded up, and write them unchanged as text files.
+
+    ``lines`` has ``shard, line_no, line``. Records without a category are a group of
+    their own, and so are the lines that the reader skips, so the small set keeps
+    every category and the share of bad lines. The files below ``path``, which must
+    not exist yet, can be read by all jobs over review files. Returns the drawn rows.
+    """
+    lines = lines.select("shard", "line_no", "line")
+    grouped = with_line_group(lines).select(*lines.columns, F.struct("is_skipped", "category").alias("group"))
+    drawn = saved(sample_groups(grouped, "group", lines.columns, share, seed).drop("group"), "devset")
+    drawn.select("line").write.option("lineSep", "\n").text(path)
+    return drawn
+
+
+def draw_devset_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Draw a hundredth of each category's lines from ``review_lines``, to try a run before the full corpus.
+
+    Without ``path`` a fresh folder below the session's shared folder is used.
+    """
+    return draw_devset(read_table(spark, folder, "review_lines"), path or new_run_folder(spark, "devset-lines"))
+
+
+def repair_labels_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Unite the spellings of review categories, fill missing ones from the product's other reviews, and store the result.
+
+    The table is written below ``path``, which must not exist yet, and returned as
+    read back. Without ``path`` a fresh folder below the session's shared folder is used.
+    """
+    path = path or new_run_folder(spark, "repaired-reviews")
+    repaired = repair_labels(read_table(spark, folder, "reviews"))
+    repaired.write.parquet(path)
+    return spark.read.schema(repaired.schema).parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termlens.functions import text as tx
-from termlens.operators import approx, classifier, phrases, report, scoring, significance, terms, vectors
+from termlens.operators import approx, classifier, phrases, related, report, scoring, significance, terms, vectors
 from termlens.operators import counts as cnt
 from termlens.operators import filters as flt
 from termlens.operators import selection as sel_ops
@@ -473,3 +473,18 @@ def review_term_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct review text as weighted terms of the merged dictionary."""
     dictionary = vectors.dictionary_weights(_selection(spark, folder).marginals, TOP_N)
     return vectors.term_vectors(reviews(spark, folder), dictionary, core_stopwords(spark, folder), TEXT)
+
+
+def related_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """For each term of the merged dictionary, the ten others most strongly tied to it by standing in the same reviews."""
+    return related.related_terms(reviews(spark, folder), _selection(spark, folder).marginals, core_stopwords(spark, folder), TOP_N)
+
+
+def selected_term_support(spark: SparkSession, folder: str) -> DataFrame:
+    """How many products and reviewers each selected term rests on."""
+    return related.term_support(reviews(spark, folder), select_terms(spark, folder), core_stopwords(spark, folder))
+
+
+def find_mislabelled_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews whose text speaks for another category than their label."""
+    return classification.mislabelled_documents(reviews(spark, folder), core_stopwords(spark, folder), LABEL, TEXT, TOP_N)

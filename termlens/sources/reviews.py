@@ -105,6 +105,12 @@ def parse_review_lines(lines: DataFrame, line: str = "line", keep: tuple[str, ..
     return valid.select(*keep, _text_of("category").alias("category"), _text_of("reviewText").alias("text"))
 
 
+def with_line_group(lines: DataFrame, line: str = "line") -> DataFrame:
+    """All lines with ``is_skipped`` and the ``category`` of those that aren't, which may be null."""
+    parsed = _with_record(lines, line, lines.columns, ["category"])
+    return parsed.select(*lines.columns, F.col("_record").isNull().alias("is_skipped"), _text_of("category").alias("category"))
+
+
 def parse_typed_reviews(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line as ``keep...``, all review fields, and ``rejected_line`` and ``reason`` where it is skipped.
 
