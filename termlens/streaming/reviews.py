@@ -160,7 +160,12 @@ def _core(spark: SparkSession, folder: str) -> Stopwords:
 
 
 def _reviews_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return review_stream(spark, folder, "reviews.parquet")
+    """The review table as a stream, whether it is stored as one file or as a folder of files.
+
+    The braces make the path a pattern: a stream takes a plain path for a folder.
+    """
+    schema = read_table(spark, folder, "reviews").schema
+    return review_stream(spark, f"{folder.rstrip('/')}/{{reviews.parquet}}", schema=schema)
 
 
 def streaming_category_counts(spark: SparkSession, folder: str) -> DataFrame:

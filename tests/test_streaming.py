@@ -15,6 +15,7 @@ from termlens.streaming.reviews import (
     review_stream,
     running_category_counts,
     maintain_counts,
+    streaming_category_counts,
     write_running_counts,
 )
 
@@ -147,3 +148,17 @@ def test_watermark_counts_survive_a_replayed_batch(spark, tmp_path):
     first = run()
     _forget_last_commit(ckpt)
     assert run() == first
+
+
+@pytest.fixture(scope="module")
+def tables_of_files(spark, tmp_path_factory):
+    """A table folder whose reviews are several files in a folder of their own."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    _land(spark, f"{folder}/reviews.parquet", BATCHES)
+    spark.createDataFrame([("core", 1, "the")], "list_name string, line_no int, word string").write.parquet(f"{folder}/stopword_lists.parquet")
+    return folder
+
+
+def test_category_counts_of_a_table_of_files(spark, tables_of_files):
+    got = streaming_category_counts(spark, tables_of_files)
+    assert {r.category: r.n_c for r in got.collect()} == {"Books": 4, "Music": 4}
