@@ -16,6 +16,7 @@ from termlens.streaming.reviews import (
     running_category_counts,
     maintain_counts,
     streaming_category_counts,
+    streaming_daily_counts_with_watermark,
     write_running_counts,
 )
 
@@ -162,3 +163,8 @@ def tables_of_files(spark, tmp_path_factory):
 def test_category_counts_of_a_table_of_files(spark, tables_of_files):
     got = streaming_category_counts(spark, tables_of_files)
     assert {r.category: r.n_c for r in got.collect()} == {"Books": 4, "Music": 4}
+
+
+def test_daily_counts_of_a_table_of_files(spark, tables_of_files):
+    got = streaming_daily_counts_with_watermark(spark, tables_of_files)
+    assert {(r.category, r.n_c) for r in got.collect()} == {("Books", 1), ("Music", 1)} and got.count() == 8
