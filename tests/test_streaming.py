@@ -17,6 +17,7 @@ from termlens.streaming.reviews import (
     maintain_counts,
     streaming_category_counts,
     streaming_daily_counts_with_watermark,
+    streaming_term_category_counts,
     write_running_counts,
 )
 
@@ -168,3 +169,8 @@ def test_category_counts_of_a_table_of_files(spark, tables_of_files):
 def test_daily_counts_of_a_table_of_files(spark, tables_of_files):
     got = streaming_daily_counts_with_watermark(spark, tables_of_files)
     assert {(r.category, r.n_c) for r in got.collect()} == {("Books", 1), ("Music", 1)} and got.count() == 8
+
+
+def test_term_counts_of_a_table_of_files(spark, tables_of_files):
+    got = {(r.term, r.category): r.n_tc for r in streaming_term_category_counts(spark, tables_of_files).collect()}
+    assert got == {("plot", "Books"): 4, ("twist", "Books"): 1, ("drags", "Books"): 1, ("late", "Books"): 1, ("beat", "Music"): 3, ("melody", "Music"): 1, ("heavy", "Music"): 1}
