@@ -18,6 +18,7 @@ from termlens.streaming.reviews import (
     streaming_category_counts,
     streaming_daily_counts_with_watermark,
     streaming_term_category_counts,
+    streaming_term_selection,
     write_running_counts,
 )
 
@@ -174,3 +175,8 @@ def test_daily_counts_of_a_table_of_files(spark, tables_of_files):
 def test_term_counts_of_a_table_of_files(spark, tables_of_files):
     got = {(r.term, r.category): r.n_tc for r in streaming_term_category_counts(spark, tables_of_files).collect()}
     assert got == {("plot", "Books"): 4, ("twist", "Books"): 1, ("drags", "Books"): 1, ("late", "Books"): 1, ("beat", "Music"): 3, ("melody", "Music"): 1, ("heavy", "Music"): 1}
+
+
+def test_selection_of_a_table_of_files(spark, tables_of_files):
+    got = streaming_term_selection(spark, tables_of_files)
+    assert normalise(got.collect()) == normalise(select_terms(_all(spark, BATCHES), ["the"]).collect())
