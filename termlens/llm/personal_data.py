@@ -57,8 +57,6 @@ HINTS = {
     "card": "card|visa|credit|paid",
     "phone": "phone|tel|call|mobile|fax",
 }
-#: Most documents that the trees learn from, chosen by a hash of their ids.
-TRAINING_DOCS = 20_000
 #: Share of right spans that the threshold must reach on unseen documents.
 PRECISION = 0.95
 
@@ -138,12 +136,11 @@ def _proposals(text: Column, kind: str, pattern: str) -> Column:
 def learn_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Callable[[str, Column], Column]:
     """Trees that tell from a proposal's kind and features whether it is personal data.
 
-    At most ``TRAINING_DOCS`` documents are read. Where they hold nothing but
+    They learn from all documents. Where these hold nothing but
     right spans of one kind, its proposals are accepted as they are; a kind without
     right spans, or without a threshold that is precise enough, is never accepted.
     """
-    ids = docs.select(F.col(id_col).alias("id")).where("id IS NOT NULL").distinct().orderBy(F.xxhash64("id"), "id").limit(TRAINING_DOCS)
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(ids), "id", "left_semi")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def of_kind(kind: str) -> Column:
         return F.transform(_proposals(F.col("text"), kind, STRICT[kind]), lambda p: F.struct(F.lit(kind).alias("kind"), p.alias("p")))

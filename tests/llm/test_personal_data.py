@@ -75,3 +75,12 @@ def test_context_decides(spark):
     asked = spark.createDataFrame([(1, "call 559-555-3817"), (2, "card 559-555-3817")], "doc_id long, text string")
     found = {r.doc_id: r.phone_all for r in personal_data(asked, accept).collect()}
     assert found == {1: [(5, 17)], 2: []}
+
+
+def test_all_documents_teach(spark):
+    # Made-up numbers in about 400 of 40,000 documents, none among those whose ids have the smallest hashes.
+    number = F.when(F.col("doc_id") % 2 == 0, F.concat(F.lit("call +1 559 555 "), 1000 + F.col("doc_id") % 9000)).otherwise("card 4111 1111 1111 1111")
+    docs = spark.range(40_000).withColumnRenamed("id", "doc_id")
+    docs = docs.withColumn("text", F.when(F.xxhash64("doc_id") > int(0.98 * 2**63), number).otherwise("nothing"))
+    asked = spark.createDataFrame([(1, "call 559-555-3817")], "doc_id long, text string")
+    assert personal_data(asked, learn_spans(docs)).first().phone_all == [(5, 17)]
