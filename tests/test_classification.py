@@ -8,12 +8,15 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from termlens.functions.text import distinct_terms
+from termlens.operators import classifier
 from termlens.operators.classifier import SMOOTHING, learn_categories, predict_categories
 from termlens.operators.filters import documents_with_text
 from termlens.plans import reviews
 from termlens.plans.classification import dictionary_size_comparison, held_out, held_out_accuracy
 from termlens.plans.selection import chi_square_selection, select_terms
 
+from helpers import normalise
+
 
 def test_split_keeps_copies_together_and_holds_out_a_fifth(spark, sf001):
     docs = reviews.reviews(spark, sf001)
@@ -109,3 +112,21 @@ def test_size_comparison(spark):
     assert found[1][4] == 1.0 and found[0][1] < found[1][1]
     for part in (docs.where("unixReviewTime > 10"), earlier, docs.limit(0)):
         assert all(r.accuracy is None and r.baseline is None for r in dictionary_size_comparison(part, [], 10, (1,)).collect())
+
+
+def test_small_model_judges_texts_where_they_are_read(spark, sf001, monkeypatch):
+    docs, stop = reviews.reviews(spark, sf001), reviews.core_stopwords(spark, sf001)
+    known = chi_square_selection(docs, stop)
+    model = learn_categories(known.marginals, known.category_counts, 75)
+    texts = docs.select("reviewText").distinct().unionByName(spark.createDataFrame([("?",), ("zzzz",)], "reviewText string")).localCheckpoint()
+
+    def judged(**sizes):
+        return predict_categories(model, texts, stop, keep=("reviewText",), **sizes)
+
+    small = judged(), judged(sizes=(5, 75))
+    assert all("hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString() for found in small)
+    monkeypatch.setattr(classifier, "MAX_CELLS", 0)
+    large = judged(), judged(sizes=(5, 75))
+    assert all("hashpartitioning" in found._jdf.queryExecution().executedPlan().toString() for found in large)
+    for one, other in zip(small, large):
+        assert normalise(one.collect()) == normalise(other.collect())
