@@ -106,3 +106,10 @@ def test_wrong_labels_are_found(spark, docs):
     assert all(r.suggested_category != r.category and 0 <= r.score <= 1 and r.reviewText in own for r in found)
     right = [r for r in found if r.reviewText in wrong and r.suggested_category == own[r.reviewText]]
     assert len(right) >= 0.8 * len(wrong) and len(found) - len(right) <= 0.1 * len(own) and not math.isnan(found[0].score)
+
+
+def test_texts_are_not_joined_to_their_suggestions(spark):
+    rows = [(c, f"{w} {c}word") for c in ("a", "b") for w in ("one", "two", "six", "ten") for _ in range(3)] + [("a", "bword"), ("c", "bword")]
+    found = mislabelled_documents(spark.createDataFrame(rows, "category string, reviewText string"), [], top_n=10)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.category, r.suggested_category) for r in found.collect() if r.reviewText == "bword"} == {("a", "b"), ("c", "b")}
