@@ -1,26 +1,22 @@
 """License notices in texts, retrieved by MinHash bands and confirmed by exact containment.
 
-A text's word shingles are read in overlapping windows of four. In every band a
-window has the smallest of its shingles' hashes as its key, and a window that shares
+A text's word shingles are read in windows of two, side by side. In every band a
+window has the smaller of its shingles' hashes as its key, and a window that shares
 a key with a window of a notice is looked at closely: the notice is reported where
-enough of its own shingles stand around it. Each shingle lies in two windows, so even
-a notice of a single shingle among strange words has a chance of 1/3 per band (it must
-be the smallest of four on either side), and 20 bands miss it in 0.03 percent of
-cases at most. An exact copy of a notice of five or more shingles is always retrieved, as
-it holds a whole window. The keys of a batch of texts are computed with numpy from the
-shingles' hashes alone; texts never leave the JVM and are never shuffled.
+enough of its own shingles stand around it. Even a notice of a single shingle among
+strange words has a chance of 1/2 per band, and 12 bands miss it in 0.03 percent of
+cases at most. An exact copy of a notice of three or more shingles is always retrieved, as
+it holds a whole window. All of it is one column expression, so texts never leave the
+JVM and are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.llm.words import mix, ranges
 from termlens.sources.tables import read_table
 
 #: Telling words of common license notices. Names without a version stand for all versions.
@@ -50,12 +46,7 @@ NOTICES = [
 ]
 SHINGLE = 5
 #: Shingles of a window, the step from one window to the next, and the keys of each.
-WINDOW, STEP, BANDS = 4, 2, 20
-#: Shingles whose keys are computed at once; a longer text is a block of its own.
-BLOCK = 1 << 17
-#: Bits of a key that a first, coarse look-up goes by.
-COARSE = np.uint64((1 << 16) - 1)
-_SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+WINDOW, STEP, BANDS = 2, 2, 12
 
 
 def _shingles(text: Column) -> Column:
@@ -65,54 +56,20 @@ def _shingles(text: Column) -> Column:
     return F.filter(hashed[0], lambda h: h.isNotNull())
 
 
-def _windows(sizes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the first place of every window; a text's first window starts ``STEP`` places before it."""
-    counts = np.where(sizes > 0, (sizes + STEP - 1) // step + 1, 0)
-    return np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts) * step - STEP
+def _window_keys(shingles: Column, step: int, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(keys, start)`` for every window of ``shingles``; the first window starts ``STEP`` places before them.
 
+    Places outside repeat the nearest shingle, which adds nothing to a window's set.
+    """
+    around = F.concat(F.array_repeat(F.get(shingles, F.lit(0)), STEP), shingles, F.array_repeat(F.get(shingles, F.size(shingles) - 1), WINDOW - 1))
 
-def _window_keys(shingles: np.ndarray, bounds: np.ndarray, texts: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """Every window's key, band by band; ``bounds[i]:bounds[i + 1]`` are text i's shingles.
+    def keys(s: Column, start: Column) -> Column:
+        return F.array(*(F.least(*(F.xxhash64(F.get(s, start + k), F.lit(band)) for k in range(WINDOW))) for band in range(BANDS)))
 
-    Places outside a text repeat its nearest shingle, which adds nothing to a window's set.
-    """
-    first, last = bounds[texts], bounds[texts + 1] - 1
-    places = [np.clip(first + starts + k, first, last) for k in range(WINDOW)]
-    for seed in _SEEDS:
-        hashed = mix(shingles ^ seed)
-        yield np.minimum.reduce([hashed[place] for place in places])
-
-
-def _notice_keys(shingles: list[int]) -> set[int]:
-    """The keys of all windows of one notice."""
-    bounds = np.array([0, len(shingles)])
-    return set(np.concatenate(list(_window_keys(np.array(shingles, np.int64).view(np.uint64), bounds, *_windows(np.diff(bounds), 1)))).tolist())
-
-
-def _hits(of_notices: set[int]) -> Callable[[pa.Array], pa.Array]:
-    """For lists of shingles, the first places of the windows that share a key with a notice."""
-    known = np.array(sorted(of_notices), np.uint64)
-    maybe = np.zeros(int(COARSE) + 1, bool)
-    maybe[known & COARSE] = True
-
-    def hits(lists: pa.Array) -> pa.Array:
-        bounds = lists.offsets.to_numpy().astype(np.int64)
-        shingles = lists.values.to_numpy(zero_copy_only=False).view(np.uint64)
-        counts, found, text = np.zeros(len(lists) + 1, np.int32), [np.zeros(0, np.int32)], 0
-        while text < len(lists):
-            end = max(text + 1, int(np.searchsorted(bounds, bounds[text] + BLOCK, "right")) - 1)
-            own = bounds[text : end + 1]
-            texts, starts = _windows(np.diff(own), STEP)
-            hit = np.zeros(len(texts), bool)
-            for keys in _window_keys(shingles[own[0] : own[-1]], own - own[0], texts, starts):
-                close = np.flatnonzero(maybe[keys & COARSE])
-                hit[close[np.isin(keys[close], known)]] = True
-            counts[text + 1 : end + 1] = np.bincount(texts[hit], minlength=end - text)
-            found.append(starts[hit].astype(np.int32))
-            text = end
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(np.concatenate(found)))
-
-    return hits
+    def windows(s: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(s) - WINDOW, F.lit(step)), lambda start: use(keys(s, start), start - STEP))
+
+    return F.when(F.size(shingles) > 0, F.transform(F.array(around), windows)[0])
 
 
 def find_licenses(
@@ -126,14 +83,16 @@ def find_licenses(
     refused. Null and empty texts have no licenses; ids may be null or repeated.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(notices, "name string, notice string").select("name", _shingles(F.col("notice")).alias("s")).collect()
+    known = spark.createDataFrame(notices, "name string, notice string").select("name", _shingles(F.col("notice")).alias("s"))
+    known = known.select("name", "s", F.flatten(_window_keys(F.col("s"), 1, lambda keys, _: keys)).alias("keys")).collect()
     if any(not notice.s for notice in known):
         raise ValueError(f"a notice needs {SHINGLE} words or more")
-    hits = F.arrow_udf(_hits(set().union(*(_notice_keys(notice.s) for notice in known))), "array<int>")
+    of_notices = sorted({key for notice in known for key in notice["keys"]})
 
     shingles = F.col("s")
     rows = docs.select(F.col(id_col).alias("id"), _shingles(F.coalesce(F.col(text_col), F.lit(""))).alias("s"))
-    rows = rows.select("id", "s", hits("s").alias("hits"))
+    places = _window_keys(shingles, STEP, lambda keys, start: F.when(F.exists(keys, lambda key: key.isin(of_notices)), start))
+    rows = rows.select("id", "s", F.array_compact(places).alias("hits"))
 
     def stands_here(notice: Row) -> Callable[[Column], Column]:
         own, size = sorted(set(notice.s)), len(notice.s)

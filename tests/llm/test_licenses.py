@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from termlens.llm.licenses import BLOCK, NOTICES, find_licenses
+from termlens.llm.licenses import NOTICES, find_licenses
 
 
 def test_notices_are_found_anywhere(spark):
@@ -48,7 +48,7 @@ def test_headers_of_common_licenses(spark):
 
 
 def test_texts_longer_than_a_block(spark):
-    long = " ".join(f"word{i}" for i in range(BLOCK + 10))
+    long = " ".join(f"word{i}" for i in range(131_082))
     rows = [(0, "Licensed under CC BY 4.0"), (1, f"{long} {NOTICES[0][1]}"), (2, ""), (3, long), (4, NOTICES[2][1])]
     found = find_licenses(spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)).collect()
     assert {r.doc_id: r.licenses for r in found} == {0: ["CC-BY-4.0"], 1: ["Apache-2.0"], 2: [], 3: [], 4: ["MIT"]}
