@@ -127,7 +127,9 @@ def daily_counts_with_watermark(stream: DataFrame, output: str, checkpoint: str,
             batch.write.format("noop").mode("overwrite").save()
             return
         current = _latest(spark, output, schema)
-        merged = current.join(batch, ["review_day", "category"], "left_anti").unionByName(batch)
+        # A group's count only grows, so its largest value is the latest. The batch is
+        # used once: each use runs its aggregation again, on the same state files.
+        merged = current.unionByName(batch).groupBy("review_day", "category").agg(F.max("n_c").alias("n_c"))
         merged.write.mode("overwrite").parquet(f"{output}/v{batch_id:09d}")
         spark.createDataFrame([(batch_id,)], "version long").write.mode("append").parquet(f"{output}/_commits")
 

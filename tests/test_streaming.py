@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
+from pyspark.sql.streaming import StreamingQueryListener
 
 from termlens.operators.counts import category_doc_counts
 from termlens.plans.incremental import CountStore
@@ -153,6 +155,40 @@ def test_watermark_counts_survive_a_replayed_batch(spark, tmp_path):
     assert run() == first
 
 
+class _StateUpdates(StreamingQueryListener):
+    """Sums the state rows that a stream's batches have updated."""
+
+    def __init__(self):
+        self.rows, self.ended = 0, threading.Event()
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        self.rows += sum(s.numRowsUpdated for s in event.progress.stateOperators)
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        self.ended.set()
+
+
+def test_watermark_counts_update_their_state_once_per_batch(spark, tmp_path):
+    land = str(tmp_path / "in")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    _land(spark, land, BATCHES)
+    updates = _StateUpdates()
+    spark.streams.addListener(updates)
+    try:
+        daily_counts_with_watermark(review_stream(spark, land, "*.parquet", 1, schema), str(tmp_path / "o"), str(tmp_path / "c"))
+        assert updates.ended.wait(60)
+    finally:
+        spark.streams.removeListener(updates)
+    # two groups in each of the first three files; the last has one that is not late
+    assert updates.rows == 7
+
+
 @pytest.fixture(scope="module")
 def tables_of_files(spark, tmp_path_factory):
     """A table folder whose reviews are several files in a folder of their own."""
